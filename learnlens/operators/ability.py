@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnlens.functions import irt
 from learnlens.operators.answers import (SESSION_KEYS, counted_answers, distinct_sessions,
-                                         session_keys)
+                                         running_sums_by_block, session_keys)
 
 BASIC_SEM_THRESHOLD = 0.30
 BALANCED_SEM_THRESHOLD = 0.28
@@ -30,7 +30,9 @@ def with_loglik(counted: DataFrame) -> DataFrame:
 def estimate_ability(item_bank: DataFrame, test_sessions: DataFrame, answer_log: DataFrame,
                      sem_method: str = "prior_grid") -> DataFrame:
     """EAP theta and sem for every roster session; theta 0, sem 1 without answers."""
-    counted = with_loglik(counted_answers(item_bank, test_sessions, answer_log))
+    # Keyed by answer_id for the dedup, then partial sums per session: no task
+    # needs all answers of one session.
+    counted = with_loglik(counted_answers(item_bank, test_sessions, answer_log, by_session=False))
     names = irt.loglik_names()
     sums = counted.groupBy(*SESSION_KEYS).agg(
         F.count(F.lit(1)).alias("n_answers"), *[F.sum(n).alias(n) for n in names])
@@ -43,14 +45,10 @@ def estimate_ability(item_bank: DataFrame, test_sessions: DataFrame, answer_log:
 def ability_trajectory(item_bank: DataFrame, test_sessions: DataFrame, answer_log: DataFrame,
                        sem_method: str = "prior_grid") -> DataFrame:
     """Ability after every counted answer, in answer_id order within each session."""
-    counted = with_loglik(counted_answers(item_bank, test_sessions, answer_log))
+    counted = with_loglik(counted_answers(item_bank, test_sessions, answer_log, by_session=False))
     names = irt.loglik_names()
-    running = (Window.partitionBy(*SESSION_KEYS).orderBy("answer_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    step = F.row_number().over(Window.partitionBy(*SESSION_KEYS).orderBy("answer_id"))
-    sums = counted.select(
-        "answer_id", *SESSION_KEYS, "item_id", step.cast("long").alias("step"),
-        *[F.sum(n).over(running).alias(n) for n in names])
+    sums = running_sums_by_block(counted.select("answer_id", *SESSION_KEYS, "item_id", *names),
+                                 SESSION_KEYS, names, count_name="step")
     return irt.with_eap(sums, names, "step",
                         ["answer_id", *SESSION_KEYS, "item_id", "step"], sem_method)
 

@@ -33,15 +33,21 @@ def session_keys(test_sessions: DataFrame) -> DataFrame:
     return test_sessions.select(*SESSION_KEYS).distinct()
 
 
-def distinct_answers(answer_log: DataFrame) -> DataFrame:
-    """Each answer once, partitioned by session.
-
-    Rows that share an answer_id are identical copies, so deduplicating on
-    (session, answer_id) is the same as on answer_id, and keeps the session
-    partitioning for the session-keyed stages that follow.
+def distinct_answers(answer_log: DataFrame, by_session: bool = True) -> DataFrame:
+    """Each answer once.
+
+    Rows that share an answer_id are identical copies. With ``by_session`` the
+    log is hash-partitioned by session and deduplicated on (session,
+    answer_id), which is the same thing and keeps the session partitioning for
+    the session-keyed windows that follow. Without it the dedup is keyed by
+    answer_id alone, which spreads even a very busy session evenly; later
+    session joins then rely on adaptive skew-join splitting and session
+    aggregates on partial aggregation.
     """
-    return (answer_log.repartition(*SESSION_KEYS)
-            .dropDuplicates(SESSION_KEYS + ["answer_id"]))
+    if by_session:
+        return (answer_log.repartition(*SESSION_KEYS)
+                .dropDuplicates(SESSION_KEYS + ["answer_id"]))
+    return answer_log.dropDuplicates(["answer_id"])
 
 
 def item_params(item_bank: DataFrame) -> DataFrame:
@@ -50,15 +56,15 @@ def item_params(item_bank: DataFrame) -> DataFrame:
 
 
 def counted_answers(item_bank: DataFrame, test_sessions: DataFrame,
-                    answer_log: DataFrame) -> DataFrame:
+                    answer_log: DataFrame, by_session: bool = True) -> DataFrame:
     """Answers that count toward ability and exposure.
 
     Once per answer_id, of a known session, with an item_id equal to an item
     bank id (exact text). Carries the item's parameters and metadata, renamed
     ``item_competency_id`` to keep it apart from the answer's own competency.
     """
-    answers = distinct_answers(answer_log).join(session_keys(test_sessions), SESSION_KEYS,
-                                                "left_semi")
+    answers = distinct_answers(answer_log, by_session).join(session_keys(test_sessions),
+                                                            SESSION_KEYS, "left_semi")
     items = item_params(item_bank).withColumnRenamed("competency_id", "item_competency_id")
     return answers.join(items, "item_id", "inner")
 
@@ -112,6 +118,38 @@ def exposure_counts(item_bank: DataFrame, test_sessions: DataFrame,
                     "exposure_cap"))
 
 
+def running_sums_by_block(events: DataFrame, keys: list[str], values: list[str],
+                          order: str = "answer_id", block: int = ANSWER_BLOCK,
+                          count_name: str = "step") -> DataFrame:
+    """Running sums of ``values`` and a running row count per ``keys`` in ``order``.
+
+    Each running total is (totals of the key's earlier blocks of ``order``) +
+    (running total inside the block), so even a key holding a large share of
+    all rows is spread over many tasks: the in-block windows are keyed by
+    (keys, block), and the carried totals come from a per-(keys, block)
+    partial aggregate.
+    """
+    keyed = events.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = keyed.groupBy(*keys, "_blk").agg(
+        F.count(F.lit(1)).alias("_c_n"), *[F.sum(v).alias(f"_c_{v}") for v in values])
+    carry = per_block.select(
+        *keys, "_blk",
+        *[F.coalesce(F.sum(f"_c_{v}").over(earlier), F.lit(0)).alias(f"_c_{v}")
+          for v in ["n", *values]])
+    running = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    others = [c for c in keyed.columns if c not in values and c != "_blk" and c not in keys]
+    within = keyed.select(*keys, "_blk", *others,
+                          F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order))
+                          .alias("_w_n"),
+                          *[F.sum(v).over(running).alias(f"_w_{v}") for v in values])
+    joined = within.join(carry, [*keys, "_blk"])
+    return joined.select(
+        *keys, *others, (F.col("_c_n") + F.col("_w_n")).cast("long").alias(count_name),
+        *[(F.col(f"_c_{v}") + F.col(f"_w_{v}")).alias(v) for v in values])
+
+
 def running_count_by_block(events: DataFrame, key: str, order: str = "answer_id",
                            block: int = ANSWER_BLOCK, name: str = "running") -> DataFrame:
     """Running count of rows per ``key`` in ``order``, counting the current row.
