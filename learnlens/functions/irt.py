@@ -73,16 +73,29 @@ def information(theta, a, b, c) -> Column:
     return F.when((p <= c) | (p >= F.lit(1.0)) | (den <= F.lit(0.0)), F.lit(0.0)).otherwise(num / den)
 
 
-def log_factor(t: float, a, b, c, response) -> Column:
+def _num(x: float) -> str:
+    """A double literal in Spark SQL text."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def p_correct_sql(theta: str, a: str, b: str, c: str) -> str:
+    """SQL text of the 3PL probability (see :func:`p_correct`)."""
+    return f"({c} + (1D - {c}) / (1D + exp({_num(-D)} * {a} * ({theta} - {b}))))"
+
+
+def log_factor(t: float, a: str, b: str, c: str, response: str) -> Column:
     """Log-likelihood contribution of one answer at grid point ``t``.
 
     A response of exactly 1 is right; 0, 2, -1 and null all count as wrong.
+    Built from SQL text, so a whole family of 61 columns costs 61 calls into
+    the JVM rather than one per expression node.
     """
-    p = F.least(F.greatest(p_correct(F.lit(t), a, b, c), F.lit(P_FLOOR)), F.lit(P_CEIL))
-    return F.when(_c(response) == 1, F.log(p)).otherwise(F.log(F.lit(1.0) - p))
+    p = f"least(greatest({p_correct_sql(_num(t), a, b, c)}, {_num(P_FLOOR)}), {_num(P_CEIL)})"
+    return F.expr(f"CASE WHEN {response} = 1 THEN ln({p}) ELSE ln(1D - {p}) END")
 
 
-def loglik_columns(a, b, c, response, prefix: str = "ll") -> list[Column]:
+def loglik_columns(a: str = "a", b: str = "b", c: str = "c", response: str = "response",
+                   prefix: str = "ll") -> list[Column]:
     """One log-factor column per grid point, named ``{prefix}0 .. {prefix}60``."""
     return [log_factor(t, a, b, c, response).alias(f"{prefix}{k}") for k, t in enumerate(GRID)]
 
@@ -102,43 +115,40 @@ def with_eap(df: DataFrame, loglik: list[str], n_answers: str, keep: list[str],
     result is theta 0, sem 1. Both are rounded to ``round_to`` decimals.
 
     The work is staged over a few projections of plain arithmetic so every
-    intermediate is computed once per row and the whole chain stays in
-    whole-stage codegen.
+    intermediate is computed once per row and the chain stays in whole-stage
+    codegen; the expressions are SQL text, one JVM call per column.
     """
     if sem_method not in ("prior_grid", "posterior"):
         raise ValueError(f"unknown sem_method {sem_method!r}")
     k = range(N_GRID)
-    logw = [(F.col(c) + F.lit(lp)).alias(f"_lw{i}") for i, (c, lp) in enumerate(zip(loglik, LOG_PRIOR))]
-    step1 = df.select(*keep, F.col(n_answers).alias("_n"), *logw)
-    step2 = step1.select(*keep, "_n", *[f"_lw{i}" for i in k],
-                         F.greatest(*[F.col(f"_lw{i}") for i in k]).alias("_m"))
-    step3 = step2.select(*keep, "_n", *[F.exp(F.col(f"_lw{i}") - F.col("_m")).alias(f"_w{i}")
-                                        for i in k])
-    den = _sum([F.col(f"_w{i}") for i in k])
-    num = _sum([F.col(f"_w{i}") * F.lit(GRID[i]) for i in k])
-    step4 = step3.select(*keep, "_n", *[f"_w{i}" for i in k], den.alias("_den"),
-                         (num / den).alias("_theta"))
-    theta = F.col("_theta")
+    q = [f"`{c}`" for c in keep]
+    lw = [f"`{c}` + {_num(lp)} AS _lw{i}" for i, (c, lp) in enumerate(zip(loglik, LOG_PRIOR))]
+    step1 = df.selectExpr(*q, f"`{n_answers}` AS _n", *lw)
+    step2 = step1.selectExpr(*q, "_n", *[f"_lw{i}" for i in k],
+                             "greatest(" + ", ".join(f"_lw{i}" for i in k) + ") AS _m")
+    step3 = step2.selectExpr(*q, "_n", *[f"exp(_lw{i} - _m) AS _w{i}" for i in k])
+    den = _sum_sql([f"_w{i}" for i in k])
+    num = _sum_sql([f"_w{i} * {_num(GRID[i])}" for i in k])
+    step4 = step3.selectExpr(*q, "_n", *[f"_w{i}" for i in k], f"{den} AS _den",
+                             f"({num}) / ({den}) AS _theta")
     if sem_method == "prior_grid":
-        spread = F.lit(PRIOR_S2) - F.lit(2.0 * PRIOR_S1) * theta + F.lit(PRIOR_S0) * theta * theta
-        sem = F.greatest(F.lit(SEM_FLOOR), F.sqrt(spread / F.lit(float(N_GRID))))
+        sem = (f"greatest({_num(SEM_FLOOR)}, sqrt(({_num(PRIOR_S2)} - {_num(2.0 * PRIOR_S1)} * _theta"
+               f" + {_num(PRIOR_S0)} * _theta * _theta) / {_num(N_GRID)}))")
     else:
-        var = _sum([F.col(f"_w{i}") * (F.lit(GRID[i]) - theta) * (F.lit(GRID[i]) - theta)
-                    for i in k])
-        sem = F.sqrt(var / F.col("_den"))
-    has = F.col("_n") > 0
-    return step4.select(
-        *keep,
-        F.when(has, F.round(theta, round_to)).otherwise(F.lit(0.0)).alias("theta"),
-        F.when(has, F.round(sem, round_to)).otherwise(F.lit(1.0)).alias("sem"))
-
-
-def _sum(cols: list[Column]) -> Column:
-    """Balanced sum of columns (keeps the expression tree shallow)."""
-    while len(cols) > 1:
-        cols = [cols[i] + cols[i + 1] if i + 1 < len(cols) else cols[i]
-                for i in range(0, len(cols), 2)]
-    return cols[0]
+        var = _sum_sql([f"_w{i} * ({_num(GRID[i])} - _theta) * ({_num(GRID[i])} - _theta)"
+                        for i in k])
+        sem = f"sqrt(({var}) / _den)"
+    return step4.selectExpr(
+        *q, f"CASE WHEN _n > 0 THEN round(_theta, {round_to}) ELSE 0D END AS theta",
+        f"CASE WHEN _n > 0 THEN round({sem}, {round_to}) ELSE 1D END AS sem")
+
+
+def _sum_sql(terms: list[str]) -> str:
+    """Balanced sum of SQL terms (keeps the expression tree shallow)."""
+    while len(terms) > 1:
+        terms = [f"({terms[i]} + {terms[i + 1]})" if i + 1 < len(terms) else terms[i]
+                 for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def scaled_score(theta) -> Column:

@@ -35,10 +35,10 @@ def estimate_ability(item_bank: DataFrame, test_sessions: DataFrame, answer_log:
     counted = with_loglik(counted_answers(item_bank, test_sessions, answer_log, by_session=False))
     names = irt.loglik_names()
     sums = counted.groupBy(*SESSION_KEYS).agg(
-        F.count(F.lit(1)).alias("n_answers"), *[F.sum(n).alias(n) for n in names])
-    joined = session_keys(test_sessions).join(sums, SESSION_KEYS, "left").select(
-        *SESSION_KEYS, F.coalesce(F.col("n_answers"), F.lit(0)).cast("long").alias("n_answers"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in names])
+        F.count(F.lit(1)).alias("n_answers"), *[F.expr(f"sum({n})").alias(n) for n in names])
+    joined = session_keys(test_sessions).join(sums, SESSION_KEYS, "left").selectExpr(
+        *SESSION_KEYS, "CAST(coalesce(n_answers, 0) AS BIGINT) AS n_answers",
+        *[f"coalesce({c}, 0D) AS {c}" for c in names])
     return irt.with_eap(joined, names, "n_answers", SESSION_KEYS + ["n_answers"], sem_method)
 
 

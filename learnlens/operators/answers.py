@@ -110,7 +110,7 @@ def answer_status(item_bank: DataFrame, test_sessions: DataFrame,
 def exposure_counts(item_bank: DataFrame, test_sessions: DataFrame,
                     answer_log: DataFrame) -> DataFrame:
     """Counted answers per item across all sessions; 0 for unused items."""
-    used = (counted_answers(item_bank, test_sessions, answer_log)
+    used = (counted_answers(item_bank, test_sessions, answer_log, by_session=False)
             .groupBy("item_id").agg(F.count(F.lit(1)).alias("exposure")))
     return (item_bank.select("item_id", "exposure_cap")
             .join(used, "item_id", "left")
@@ -130,24 +130,24 @@ def running_sums_by_block(events: DataFrame, keys: list[str], values: list[str],
     partial aggregate.
     """
     keyed = events.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    part = ", ".join(keys)
+    earlier = (f"OVER (PARTITION BY {part} ORDER BY _blk "
+               "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     per_block = keyed.groupBy(*keys, "_blk").agg(
-        F.count(F.lit(1)).alias("_c_n"), *[F.sum(v).alias(f"_c_{v}") for v in values])
-    carry = per_block.select(
-        *keys, "_blk",
-        *[F.coalesce(F.sum(f"_c_{v}").over(earlier), F.lit(0)).alias(f"_c_{v}")
-          for v in ["n", *values]])
-    running = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+        F.count(F.lit(1)).alias("_c_n"), *[F.expr(f"sum({v})").alias(f"_c_{v}") for v in values])
+    carry = per_block.selectExpr(
+        *keys, "_blk", *[f"coalesce(sum(_c_{v}) {earlier}, 0) AS _c_{v}" for v in ["n", *values]])
+    running = (f"OVER (PARTITION BY {part}, _blk ORDER BY {order} "
+               "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
     others = [c for c in keyed.columns if c not in values and c != "_blk" and c not in keys]
-    within = keyed.select(*keys, "_blk", *others,
-                          F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order))
-                          .alias("_w_n"),
-                          *[F.sum(v).over(running).alias(f"_w_{v}") for v in values])
+    within = keyed.selectExpr(
+        *keys, "_blk", *others,
+        f"row_number() OVER (PARTITION BY {part}, _blk ORDER BY {order}) AS _w_n",
+        *[f"sum({v}) {running} AS _w_{v}" for v in values])
     joined = within.join(carry, [*keys, "_blk"])
-    return joined.select(
-        *keys, *others, (F.col("_c_n") + F.col("_w_n")).cast("long").alias(count_name),
-        *[(F.col(f"_c_{v}") + F.col(f"_w_{v}")).alias(v) for v in values])
+    return joined.selectExpr(
+        *keys, *others, f"CAST(_c_n + _w_n AS BIGINT) AS {count_name}",
+        *[f"_c_{v} + _w_{v} AS {v}" for v in values])
 
 
 def running_count_by_block(events: DataFrame, key: str, order: str = "answer_id",
@@ -174,7 +174,7 @@ def running_count_by_block(events: DataFrame, key: str, order: str = "answer_id"
 def exposure_asof(item_bank: DataFrame, test_sessions: DataFrame,
                   answer_log: DataFrame, block: int = ANSWER_BLOCK) -> DataFrame:
     """For each counted answer: answers to its item with answer_id <= this one."""
-    counted = counted_answers(item_bank, test_sessions, answer_log).select(
+    counted = counted_answers(item_bank, test_sessions, answer_log, by_session=False).select(
         "answer_id", "item_id", "exposure_cap")
     out = running_count_by_block(counted, "item_id", block=block, name="exposure_after")
     return out.select("answer_id", "item_id", "exposure_after",

@@ -22,6 +22,9 @@ from learnlens.operators.profiling import FEATURES, ID, LABEL
 
 SPLIT_BUCKETS = 1024
 VECTOR = "features"
+# Memory for node statistics per training pass: more nodes split per pass
+# means fewer passes over the data.
+TREE_MEMORY_MB = 1024
 
 
 def stratified_split(clean: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -93,7 +96,7 @@ def fit_logistic_regression(train_scaled: DataFrame, max_iter: int = 1000):
     n = train_scaled.count()
     lr = LogisticRegression(featuresCol=VECTOR, labelCol="label", maxIter=max_iter,
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, tol=1e-10)
+                            standardization=False, fitIntercept=True, tol=1e-8)
     return lr.fit(train_scaled)
 
 
@@ -105,13 +108,15 @@ def logistic_terms(model, spark) -> DataFrame:
 
 def fit_decision_tree(train: DataFrame, max_depth: int = 6, seed: int = 42):
     return DecisionTreeClassifier(featuresCol=VECTOR, labelCol="label", maxDepth=max_depth,
-                                  impurity="gini", seed=seed).fit(train)
+                                  impurity="gini", seed=seed, maxMemoryInMB=TREE_MEMORY_MB,
+                                  cacheNodeIds=True).fit(train)
 
 
 def fit_random_forest(train: DataFrame, trees: int = 200, max_depth: int = 10, seed: int = 42):
     return RandomForestClassifier(featuresCol=VECTOR, labelCol="label", numTrees=trees,
                                   maxDepth=max_depth, featureSubsetStrategy="sqrt",
-                                  bootstrap=True, impurity="gini", seed=seed).fit(train)
+                                  bootstrap=True, impurity="gini", seed=seed,
+                                  maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True).fit(train)
 
 
 def predictions(model, rows: DataFrame, keep: list[str]) -> DataFrame:

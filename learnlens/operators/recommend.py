@@ -29,8 +29,10 @@ from learnlens.session import cut_lineage
 
 SKILLS = ["python", "ml", "dl", "score", "time_spent"]
 ID = "student_index"
-# Grid cell sizes tried in turn; the last one makes every neighbourhood global.
-CELL_SIZES = [0.08, 0.4, 3.0]
+# Cell size that makes every neighbourhood the whole sphere (unit vectors).
+GLOBAL_CELL = 3.0
+# The first grid's cells hold about this many vectors' worth of neighbours.
+TARGET_NEIGHBOURS = 8
 TOP = 4
 ROUND_DIGITS = 12
 MARGIN = 1e-9
@@ -113,7 +115,7 @@ def _ranked_candidates(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
-                cell_sizes: list[float]) -> DataFrame:
+                cell_sizes: list[float] | None = None) -> DataFrame:
     """Top four (other_index, skill, cosine) per distinct non-zero vector.
 
     ``exact`` resolves a vector only when no vector outside its neighbourhood
@@ -121,6 +123,8 @@ def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
     four candidates.
     """
     groups, members = _groups(kept)
+    if not cell_sizes:
+        cell_sizes = default_cell_sizes(groups.count())
     qcols = [f"q_{s}" for s in SKILLS]
     pending = groups
     parts = []
@@ -162,6 +166,20 @@ def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
     return top.select(*qcols, "_rank", "other_index", "skill", "_cos")
 
 
+def default_cell_sizes(n_vectors: int) -> list[float]:
+    """Grid sizes from fine to global, the first scaled to the number of vectors.
+
+    Distances to the k-th nearest of n vectors on the 4-dimensional unit
+    sphere shrink like (k / n)^(1/4), so the first cell size follows that law;
+    the next is four times coarser and the last one is global.
+    """
+    first = min(1.0, max(0.005, 1.5 * (TARGET_NEIGHBOURS / max(n_vectors, 1)) ** 0.25))
+    sizes = [first]
+    if first * 4 < 1.0:
+        sizes.append(first * 4)
+    return sizes + [GLOBAL_CELL]
+
+
 def _output(rows: DataFrame) -> DataFrame:
     return rows.select(F.col(ID).alias("student_index"), F.col("rank").cast("int").alias("rank"),
                        "other_index", "skill",
@@ -173,7 +191,7 @@ def recommend_skills(profiles: DataFrame, cell_sizes: list[float] | None = None)
     spark = profiles.sparkSession
     kept = kept_learners(profiles).select(ID, *SKILLS, "next_skill")
     zeros = _zero_list(spark, kept)
-    top = vector_top4(kept, zeros, exact=True, cell_sizes=cell_sizes or CELL_SIZES)
+    top = vector_top4(kept, zeros, exact=True, cell_sizes=cell_sizes)
     learners = kept.where(_norm() > 0).select(ID, *[F.col(s).alias(f"q_{s}") for s in SKILLS])
     nonzero = (learners.join(top, [f"q_{s}" for s in SKILLS])
                .where(F.col("_rank") >= 2).withColumn("rank", F.col("_rank") - 1))
@@ -204,7 +222,7 @@ def approx_recommend_skills(profiles: DataFrame,
     spark = profiles.sparkSession
     kept = kept_learners(profiles).select(ID, *SKILLS, "next_skill")
     zeros = _zero_list(spark, kept)
-    top = vector_top4(kept, zeros, exact=False, cell_sizes=cell_sizes or CELL_SIZES)
+    top = vector_top4(kept, zeros, exact=False, cell_sizes=cell_sizes)
     learners = kept.where(_norm() > 0).select(ID, *[F.col(s).alias(f"q_{s}") for s in SKILLS])
     joined = (learners.join(top, [f"q_{s}" for s in SKILLS])
               .where(F.col("other_index") != F.col(ID)))
