@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_KEYS = ["student_id", "assessment_id"]
+# Answer columns that ability and exposure need.
+COUNTING_COLUMNS = ["answer_id", "student_id", "assessment_id", "item_id", "response"]
 # Answer ids per block for item-keyed running counts (splits hot items).
 ANSWER_BLOCK = 1 << 16
 
@@ -44,10 +46,11 @@ def distinct_answers(answer_log: DataFrame, by_session: bool = True) -> DataFram
     session joins then rely on adaptive skew-join splitting and session
     aggregates on partial aggregation.
     """
+    # Copies are whole-row identical, so a distinct over the row is the dedup by
+    # answer_id; it plans as a hash aggregate keyed by the row.
     if by_session:
-        return (answer_log.repartition(*SESSION_KEYS)
-                .dropDuplicates(SESSION_KEYS + ["answer_id"]))
-    return answer_log.dropDuplicates(["answer_id"])
+        return answer_log.repartition(*SESSION_KEYS).distinct()
+    return answer_log.select(*COUNTING_COLUMNS).distinct()
 
 
 def item_params(item_bank: DataFrame) -> DataFrame:
