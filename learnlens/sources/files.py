@@ -71,8 +71,12 @@ def append_progress(graded: DataFrame, path: str, key_columns: list[str]) -> Non
         "header", True).option("escape", '"').csv(path)
 
 
-def read_progress(spark: SparkSession, path: str, key_columns: dict[str, T.DataType]) -> DataFrame:
-    fields = [T.StructField(c, T.StringType()) for c in PROGRESS_COLUMNS]
-    fields += [T.StructField(c, t) for c, t in key_columns.items()]
+def read_progress(spark: SparkSession, path: str,
+                  key_columns: dict[str, T.DataType | str]) -> DataFrame:
+    """Read the progress log; ``key_columns`` maps each key column to its type."""
+    def ddl(t):
+        return t if isinstance(t, str) else t.simpleString()
+    fields = [f"`{c}` string" for c in PROGRESS_COLUMNS]
+    fields += [f"`{c}` {ddl(t)}" for c, t in key_columns.items()]
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .schema(T.StructType(fields)).csv(path))
+            .schema(", ".join(fields)).csv(path))

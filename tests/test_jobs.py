@@ -18,11 +18,12 @@ def _rows(df):
 
 def test_calibration_publishes_bank_and_json(spark, small_dir):
     out = tempfile.mkdtemp(prefix="calibration-")
-    first = items.run_calibration(spark, small_dir, out, version="v1")
-    again = items.run_calibration(spark, small_dir, out, version="v1")
     expected = items.calibrate_item_bank(spark, small_dir)
-    assert _rows(first.select(*expected.columns)) == _rows(expected)
-    assert _rows(again.select(*expected.columns)) == _rows(expected)
+    first = _rows(items.run_calibration(spark, small_dir, out, version="v1")
+                  .select(*expected.columns))
+    again = _rows(items.run_calibration(spark, small_dir, out, version="v1")
+                  .select(*expected.columns))
+    assert first == again == _rows(expected)
     exported = files.read_item_pool_json(spark, f"{out}/item_pool_json/version=v1")
     assert sorted(exported.columns) == sorted(files.ITEM_POOL_FIELDS)
     assert _rows(exported.select(*files.ITEM_POOL_FIELDS)) == _rows(
