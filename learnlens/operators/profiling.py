@@ -123,10 +123,13 @@ def head_rows(learners: DataFrame, n: int = 5) -> DataFrame:
 
 
 def _pair_r(x: str, y: str) -> F.Column:
-    """Pearson r over rows where both are present; null if undefined."""
-    xx = F.when(F.col(y).isNotNull(), F.col(x).cast("double"))
-    yy = F.when(F.col(x).isNotNull(), F.col(y).cast("double"))
-    return F.try_divide(F.covar_samp(xx, yy), F.stddev_samp(xx) * F.stddev_samp(yy))
+    """Pearson r over rows where both are present; null if undefined.
+
+    SQL text, so a matrix of pairs costs one JVM call per cell.
+    """
+    xx = f"CASE WHEN {y} IS NOT NULL THEN CAST({x} AS DOUBLE) END"
+    yy = f"CASE WHEN {x} IS NOT NULL THEN CAST({y} AS DOUBLE) END"
+    return F.expr(f"try_divide(covar_samp({xx}, {yy}), stddev_samp({xx}) * stddev_samp({yy}))")
 
 
 def correlation_matrix(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -65,7 +65,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor does not force a replay of the whole upstream plan.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint does not compute the plan twice.
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
 
 
 def local_path(path: str) -> str:
