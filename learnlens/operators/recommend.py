@@ -33,6 +33,8 @@ ID = "student_index"
 GLOBAL_CELL = 3.0
 # The first grid's cells hold about this many vectors' worth of neighbours.
 TARGET_NEIGHBOURS = 8
+FIRST_CELL_SCALE = 0.12
+LADDER = 2.7
 TOP = 4
 ROUND_DIGITS = 12
 MARGIN = 1e-9
@@ -149,6 +151,8 @@ def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
                                   *[f"u_{s}" for s in SKILLS])
                    .join(finished, qcols, "left_anti").drop(*qcols))
         pending = cut_lineage(pending)
+        if pending.isEmpty():
+            break
     top = parts[0]
     for part in parts[1:]:
         top = top.unionByName(part)
@@ -170,13 +174,15 @@ def default_cell_sizes(n_vectors: int) -> list[float]:
     """Grid sizes from fine to global, the first scaled to the number of vectors.
 
     Distances to the k-th nearest of n vectors on the 4-dimensional unit
-    sphere shrink like (k / n)^(1/4), so the first cell size follows that law;
-    the next is four times coarser and the last one is global.
+    sphere shrink like (k / n)^(1/4), so the first cell size follows that law
+    (with a small constant, since real profiles fill only part of the sphere);
+    each next grid is LADDER times coarser, and the last one is global.
     """
-    first = min(1.0, max(0.005, 1.5 * (TARGET_NEIGHBOURS / max(n_vectors, 1)) ** 0.25))
-    sizes = [first]
-    if first * 4 < 1.0:
-        sizes.append(first * 4)
+    size = min(1.0, max(0.001, FIRST_CELL_SCALE * (TARGET_NEIGHBOURS / max(n_vectors, 1)) ** 0.25))
+    sizes = []
+    while size < 1.0:
+        sizes.append(size)
+        size *= LADDER
     return sizes + [GLOBAL_CELL]
 
 

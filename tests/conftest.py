@@ -15,7 +15,6 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="learnlens-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="learnlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
