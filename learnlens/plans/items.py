@@ -56,6 +56,7 @@ def cold_start_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authored items left out of cold start because their band is not Easy, Medium or Hard."""
     _, rejected = it.cold_start_items(_bank(spark, data_dir), seed=42)
     return rejected
 
@@ -117,6 +118,8 @@ calibrated AS (
 )"""
 
 CALIBRATE_ITEM_BANK_SQL = "WITH " + _CALIBRATED + "\nSELECT * FROM calibrated"
+# Common table expressions ending in ``calibrated``, the recalibrated bank.
+CALIBRATED_BANK_CTE = _CALIBRATED
 
 CALIBRATION_CHANGES_SQL = "WITH " + _CALIBRATED + """
 SELECT i.item_id, i.b AS old_b, n.b AS new_b, n.b - i.b AS delta_b,
@@ -158,3 +161,8 @@ SCALE_SCORES_SQL = f"""
 SELECT item_id, b AS theta, {S.scaled_score('b')} AS scaled_score,
        {S.percentile('b')} AS percentile, {S.band(S.scaled_score('b'))} AS performance_band
 FROM item_bank"""
+
+COLD_START_REJECTIONS_SQL = """
+SELECT item_id, difficulty_band, item_type, 'unknown difficulty band' AS rejection_reason
+FROM item_bank
+WHERE difficulty_band IS NULL OR difficulty_band NOT IN ('Easy', 'Medium', 'Hard')"""

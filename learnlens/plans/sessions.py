@@ -14,6 +14,7 @@ from learnlens import sql_common as S
 from learnlens.operators import ability as ab
 from learnlens.operators import answers as an
 from learnlens.operators import items as it
+from learnlens.plans.items import CALIBRATED_BANK_CTE
 from learnlens.sources.tables import read_table
 
 
@@ -271,3 +272,8 @@ st AS (
 SELECT status, count(*)::BIGINT AS n_answers, sum(n_rows - 1)::BIGINT AS n_redelivered,
        count_if(late)::BIGINT AS n_late
 FROM st JOIN rows_per USING (answer_id) GROUP BY ALL"""
+
+# The flagship report is final_scores over the calibrated bank.
+SESSION_SCORE_REPORT_SQL = FINAL_SCORES_SQL.replace(
+    "JOIN item_bank i ON i.item_id = an.item_id", "JOIN calibrated i ON i.item_id = an.item_id"
+).replace("WITH ", "WITH " + CALIBRATED_BANK_CTE + ",", 1)

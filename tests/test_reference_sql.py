@@ -41,6 +41,7 @@ KEYS = {
 
 # The quadratic reference SQL of these is only run on the smallest folder.
 SMALL_ONLY = {"replay_sessions", "replay_balanced_sessions", "ability_trajectory",
+              "session_score_report",
               "final_scores", "score_band_distribution"}
 
 
