@@ -83,6 +83,14 @@ def p_correct_sql(theta: str, a: str, b: str, c: str) -> str:
     return f"({c} + (1D - {c}) / (1D + exp({_num(-D)} * {a} * ({theta} - {b}))))"
 
 
+def information_from_p(p, a, c) -> Column:
+    """Fisher information from an already computed 3PL probability ``p``."""
+    p, a, c = map(_c, (p, a, c))
+    den = (F.lit(1.0) - c) * (F.lit(1.0) - c) * p
+    num = F.lit(D * D) * a * a * (p - c) * (p - c) * (F.lit(1.0) - p)
+    return F.when((p <= c) | (p >= F.lit(1.0)) | (den <= F.lit(0.0)), F.lit(0.0)).otherwise(num / den)
+
+
 def log_factor(t: float, a: str, b: str, c: str, response: str) -> Column:
     """Log-likelihood contribution of one answer at grid point ``t``.
 
