@@ -35,7 +35,8 @@ def session_keys(test_sessions: DataFrame) -> DataFrame:
     return test_sessions.select(*SESSION_KEYS).distinct()
 
 
-def distinct_answers(answer_log: DataFrame, by_session: bool = True) -> DataFrame:
+def distinct_answers(answer_log: DataFrame, by_session: bool = True,
+                     columns: list[str] | None = None) -> DataFrame:
     """Each answer once.
 
     Rows that share an answer_id are identical copies. With ``by_session`` the
@@ -50,7 +51,7 @@ def distinct_answers(answer_log: DataFrame, by_session: bool = True) -> DataFram
     # answer_id; it plans as a hash aggregate keyed by the row.
     if by_session:
         return answer_log.repartition(*SESSION_KEYS).distinct()
-    return answer_log.select(*COUNTING_COLUMNS).distinct()
+    return answer_log.select(*(columns or COUNTING_COLUMNS)).distinct()
 
 
 def item_params(item_bank: DataFrame) -> DataFrame:
@@ -137,19 +138,19 @@ def running_sums_by_block(events: DataFrame, keys: list[str], values: list[str],
     earlier = (f"OVER (PARTITION BY {part} ORDER BY _blk "
                "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     per_block = keyed.groupBy(*keys, "_blk").agg(
-        F.count(F.lit(1)).alias("_c_n"), *[F.expr(f"sum({v})").alias(f"_c_{v}") for v in values])
+        F.count(F.lit(1)).alias("_c__count"), *[F.expr(f"sum({v})").alias(f"_c_{v}") for v in values])
     carry = per_block.selectExpr(
-        *keys, "_blk", *[f"coalesce(sum(_c_{v}) {earlier}, 0) AS _c_{v}" for v in ["n", *values]])
+        *keys, "_blk", *[f"coalesce(sum(_c_{v}) {earlier}, 0) AS _c_{v}" for v in ["_count", *values]])
     running = (f"OVER (PARTITION BY {part}, _blk ORDER BY {order} "
                "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
     others = [c for c in keyed.columns if c not in values and c != "_blk" and c not in keys]
     within = keyed.selectExpr(
         *keys, "_blk", *others,
-        f"row_number() OVER (PARTITION BY {part}, _blk ORDER BY {order}) AS _w_n",
+        f"row_number() OVER (PARTITION BY {part}, _blk ORDER BY {order}) AS _w__count",
         *[f"sum({v}) {running} AS _w_{v}" for v in values])
     joined = within.join(carry, [*keys, "_blk"])
     return joined.selectExpr(
-        *keys, *others, f"CAST(_c_n + _w_n AS BIGINT) AS {count_name}",
+        *keys, *others, f"CAST(_c__count + _w__count AS BIGINT) AS {count_name}",
         *[f"_c_{v} + _w_{v} AS {v}" for v in values])
 
 
