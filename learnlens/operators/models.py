@@ -80,10 +80,15 @@ def scaling_stats(rows: DataFrame) -> dict[str, tuple[float, float]]:
     return out
 
 
-def standardize(rows: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """z-scores of the six features with train-fitted statistics, train and test alike."""
-    return rows.select(ID, "split", *[((F.col(f) - F.lit(m)) / F.lit(s)).alias(f)
-                                      for f, (m, s) in stats.items()])
+def standardize(rows: DataFrame, stats: dict[str, tuple[float, float]],
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """z-scores of the six features with train-fitted statistics, train and test alike.
+
+    ``keep`` carries further columns (such as the label) through the same
+    projection, so model training needs no join back to the rows.
+    """
+    return rows.select(ID, "split", *keep, *[((F.col(f) - F.lit(m)) / F.lit(s)).alias(f)
+                                             for f, (m, s) in stats.items()])
 
 
 def assemble(rows: DataFrame) -> DataFrame:

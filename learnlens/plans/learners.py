@@ -124,7 +124,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _split_rows(spark, data_dir)
-    scaled = md.standardize(rows, md.scaling_stats(rows)).join(rows.select(pf.ID, pf.LABEL), pf.ID)
+    scaled = md.standardize(rows, md.scaling_stats(rows), keep=(pf.LABEL,))
     model = md.fit_logistic_regression(md.assemble(scaled.where(F.col("split") == "train")))
     return md.logistic_terms(model, spark)
 
@@ -193,7 +193,7 @@ def run_completion_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     split = md.stratified_split(clean)
     rows = md.with_split(clean, split).persist()
     stats = md.scaling_stats(rows)
-    scaled = md.standardize(rows, stats).join(rows.select(pf.ID, pf.LABEL), pf.ID)
+    scaled = md.standardize(rows, stats, keep=(pf.LABEL,))
     scaled_vec = md.assemble(scaled)
     raw_vec = md.assemble(rows)
     is_train, is_test = F.col("split") == "train", F.col("split") == "test"
