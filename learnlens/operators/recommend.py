@@ -105,6 +105,25 @@ def _neighbour_pairs(queries: DataFrame, points: DataFrame, h: float) -> DataFra
                         _cosine("q_", "p_").alias("_cos"))
 
 
+def _residue_pairs(queries: DataFrame, points: DataFrame) -> DataFrame:
+    """(query vector, point vector, cosine) of every point, for the last grid.
+
+    At the last grid every vector shares one cell, so a join on cells would
+    send the whole comparison to one task. Points are instead hashed into as
+    many buckets as the session has shuffle partitions, and each remaining
+    query visits every bucket, so the exact fallback runs on all tasks.
+    """
+    spark = queries.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    q = queries.select(*[F.col(s).alias(f"q_{s}") for s in SKILLS],
+                       F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
+    p = points.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS],
+                      F.pmod(F.xxhash64(*SKILLS), F.lit(buckets)).cast("int").alias("_b"))
+    pairs = q.join(p, "_b")
+    return pairs.select(*[f"q_{s}" for s in SKILLS], *[f"p_{s}" for s in SKILLS],
+                        _cosine("q_", "p_").alias("_cos"))
+
+
 def _ranked_candidates(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Members of each candidate vector, with the query's rounded cosine and rank."""
     m = members.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS], "other_index", "skill")
@@ -134,7 +153,9 @@ def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
         last = level == len(cell_sizes) - 1
         # Each level is materialised in the checkpoint folder, so later levels
         # read it instead of recomputing the earlier grids.
-        top = cut_lineage(_ranked_candidates(_neighbour_pairs(pending, groups, h), members))
+        pairs = (_residue_pairs(pending, groups) if h >= GLOBAL_CELL
+                 else _neighbour_pairs(pending, groups, h))
+        top = cut_lineage(_ranked_candidates(pairs, members))
         stats = top.groupBy(*qcols).agg(F.count(F.lit(1)).alias("_n"),
                                         F.min("_cos").alias("_fourth"))
         if last:

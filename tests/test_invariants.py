@@ -106,7 +106,7 @@ def _brute_force(rows):
     return sorted(out)
 
 
-def test_recommendations_equal_brute_force_with_ties_and_zero_vectors(spark):
+def _brute_force_rows():
     import random
     rnd = random.Random(5)
     rows = []
@@ -118,7 +118,13 @@ def test_recommendations_equal_brute_force_with_ties_and_zero_vectors(spark):
     rows += [(300, 0.0, 0.0, 0.0, 0.0, 0.0, "zero"), (301, 0.0, 0.0, 0.0, 0.0, 0.0, "zero2")]
     rows += [(400, None, 1.0, 1.0, 1.0, 1.0, "null field"), (401, 1.0, 1.0, 1.0, 1.0, 1.0, None)]
     rows += [(500, 2.0, 4.0, 6.0, 8.0, 10.0, "scaled"), (501, 1.0, 2.0, 3.0, 4.0, 5.0, "base")]
-    got = rc.recommend_skills(_profiles(spark, rows)).collect()
+    return rows
+
+
+@pytest.mark.parametrize("cell_sizes", [None, [rc.GLOBAL_CELL], [0.01, rc.GLOBAL_CELL]])
+def test_recommendations_equal_brute_force_with_ties_and_zero_vectors(spark, cell_sizes):
+    rows = _brute_force_rows()
+    got = rc.recommend_skills(_profiles(spark, rows), cell_sizes=cell_sizes).collect()
     got = sorted((r["student_index"], r["rank"], r["other_index"], r["skill"], r["confidence"])
                  for r in got)
     assert got == _brute_force(rows)
