@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from learnlens.llm.joins import broadcast_if_small
 from learnlens.llm.words import Slice, mix, slices, split_words, window_hashes
 from learnlens.session import cut_lineage, new_run_dir
 
@@ -148,23 +149,21 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spark = docs.sparkSession
     folder = new_run_dir(spark, "shingle-sketches")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*").write.parquet(folder)
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    (rows.select("doc_id", "text_hash", sketch("text").alias("s"))
+     .select("doc_id", "text_hash", F.xxhash64("s.n", "s.h1", "s.h2").alias("node"), "s.n", "s.keys", "s.bits").write.parquet(folder))
     sketches = spark.read.parquet(folder)
-    same = ["n", "h1", "h2"]
     usable = sketches.where("n > 0 AND doc_id IS NOT NULL")
-    classes = cut_lineage(usable.groupBy(*same).agg(F.min("doc_id").alias("node")))
-    reps = sketches.join(classes.select(*same, F.col("node").alias("doc_id")), [*same, "doc_id"], "left_semi")
-    cells = reps.select(F.col("doc_id").alias("node"), F.explode("keys").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub != _last").drop("_last")
-    cells = cut_lineage(cells.join(shared, "cell").distinct())
-
-    sizes = cut_lineage(reps.select(F.col("doc_id").alias("node"), "n", "bits").join(cells.select("node").distinct(), "node", "left_semi"))
-    needed = cut_lineage(rows.join(sizes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-                         .select(F.col("doc_id").alias("node"), shingles("text").alias("set")))
+    # A node stands for all documents with the same shingles.
+    nodes = cut_lineage(usable.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.first("n").alias("n"), F.first("bits").alias("bits")))
+    cells = usable.select("node", F.explode("keys").alias("cell"))
+    shared = cut_lineage(cells.groupBy("cell").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                         .where("hub != last").drop("last"))
+    cells = cut_lineage(cells.join(broadcast_if_small(shared), "cell").distinct())
 
     def could_link(pairs: DataFrame) -> DataFrame:
         """Pairs whose sizes and bit sketches allow a link."""
-        side = lambda x: sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
+        side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
         differ = F.expr("aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
         # With union u and difference d, d <= (1 - t) * u and the sizes add up to 2 * u - d.
         return (pairs.join(side("a"), "a").join(side("b"), "b")
@@ -172,30 +171,39 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     def links(pairs: DataFrame) -> DataFrame:
         """Pairs whose shingles, compared in full, reach the threshold."""
-        side = lambda x: needed.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}"))
+        pairs = cut_lineage(could_link(pairs))
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc.*"), "node")
+        wanted = broadcast_if_small(cut_lineage(compared))
+        sets = (rows.join(wanted, ["doc_id", "text_hash"]).select("node", shingles("text").alias("set"))
+                .dropDuplicates(["node"]).persist())
+        side = lambda x: sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
-        return (could_link(pairs).join(side("a"), "a").join(side("b"), "b")
-                .where(100 * both >= THRESHOLD * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+        found = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b")
+                            .where(100 * both >= THRESHOLD * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+        sets.unpersist()
+        return found
 
-    # Each document with the first one of its cells that it shares most cells with, then within cells that are still divided.
+    # Each node with the first one of its cells that it shares most cells with, then within cells that are still divided.
     best = (cells.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("shared"))
             .groupBy("node").agg(F.max_by("hub", "shared").alias("hub")))
-    found = [cut_lineage(links(best.select(F.col("node").alias("a"), F.col("hub").alias("b"))))]
+    found = [links(best.select(F.col("node").alias("a"), F.col("hub").alias("b")))]
     for last in (False, True):
         roots = connected_components(reduce(DataFrame.unionByName, found))
-        rooted = cells.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        divided = rooted.groupBy("cell").agg(F.min("root").alias("_a"), F.max("root").alias("_b"), F.min_by("node", F.xxhash64("node")).alias("other"),
-                                             F.min_by("root", F.xxhash64("node")).alias("other_root")).where("_a != _b")
-        open_cells = rooted.join(divided.select("cell", "other", "other_root"), "cell")
+        rooted = cells.select("cell", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        order = F.xxhash64("node")
+        divided = (rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("node", order).alias("other"),
+                                              F.min_by("root", order).alias("other_root")).where("low != high").drop("low", "high"))
+        open_cells = rooted.join(divided, "cell")
         if last:
             a = open_cells.select("cell", F.col("node").alias("a"), F.col("root").alias("root_a"))
             b = open_cells.select("cell", F.col("node").alias("b"), F.col("root").alias("root_b"))
             pairs = a.join(b, "cell").where("a < b AND root_a != root_b")
         else:
             pairs = open_cells.where("root != other_root").select(F.col("node").alias("a"), F.col("other").alias("b"))
-        found.append(cut_lineage(links(pairs.select("a", "b").distinct())))
+        found.append(links(pairs.select("a", "b").distinct()))
     roots = connected_components(reduce(DataFrame.unionByName, found))
-    grouped = classes.join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("component_id"))
-    return (sketches.select("doc_id", *same).join(grouped, same, "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+    rooted = nodes.select("node", "doc.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    grouped = rooted.join(first, "root").select("node", "component_id")
+    return (sketches.select("doc_id", "node", F.col("n").alias("n_shingles")).join(grouped, "node", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
