@@ -14,11 +14,9 @@ cell are compared in full only where its documents still lie in different groups
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -161,17 +159,15 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                          .where("hub != last").drop("last"))
     cells = cut_lineage(cells.join(broadcast_if_small(shared), "cell").distinct())
 
-    def could_link(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sizes and bit sketches allow a link."""
-        side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
-        differ = F.expr("aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    def may_link(a: str, b: str) -> Column:
+        """Whether the bit sketches of two nodes allow a link."""
+        differ = f"aggregate(zip_with({a}.bits, {b}.bits, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
         # With union u and difference d, d <= (1 - t) * u and the sizes add up to 2 * u - d.
-        return (pairs.join(side("a"), "a").join(side("b"), "b")
-                .where((100 + THRESHOLD) * differ <= (100 - THRESHOLD) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
+        return F.expr(f"{100 + THRESHOLD} * {differ} <= {100 - THRESHOLD} * ({a}.n + {b}.n)")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Pairs whose shingles, compared in full, reach the threshold."""
-        pairs = cut_lineage(could_link(pairs))
+        pairs = cut_lineage(pairs)
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc.*"), "node")
         wanted = broadcast_if_small(cut_lineage(compared))
         sets = (rows.join(wanted, ["doc_id", "text_hash"]).select("node", shingles("text").alias("set"))
@@ -183,25 +179,21 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         sets.unpersist()
         return found
 
-    # Each node with the first one of its cells that it shares most cells with, then within cells that are still divided.
+    # Each node with the first one of its cells that it shares most cells with.
     best = (cells.where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("shared"))
             .groupBy("node").agg(F.max_by("hub", "shared").alias("hub")))
-    found = [links(best.select(F.col("node").alias("a"), F.col("hub").alias("b")))]
-    for last in (False, True):
-        roots = connected_components(reduce(DataFrame.unionByName, found))
-        rooted = cells.select("cell", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        order = F.xxhash64("node")
-        divided = (rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("node", order).alias("other"),
-                                              F.min_by("root", order).alias("other_root")).where("low != high").drop("low", "high"))
-        open_cells = rooted.join(divided, "cell")
-        if last:
-            a = open_cells.select("cell", F.col("node").alias("a"), F.col("root").alias("root_a"))
-            b = open_cells.select("cell", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = a.join(b, "cell").where("a < b AND root_a != root_b")
-        else:
-            pairs = open_cells.where("root != other_root").select(F.col("node").alias("a"), F.col("other").alias("b"))
-        found.append(links(pairs.select("a", "b").distinct()))
-    roots = connected_components(reduce(DataFrame.unionByName, found))
+    sketched = nodes.select("node", "n", "bits")
+    first = links(best.join(sketched.alias("x"), "node").join(sketched.withColumnRenamed("node", "hub").alias("y"), "hub")
+                  .where(may_link("x", "y")).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    # Then whatever is still divided within a cell. Copies of a text are in one group by now and aren't paired.
+    rooted = (cells.select("cell", "node").join(connected_components(first), "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    divided = rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("cell")
+    still_open = cut_lineage(rooted.join(divided, "cell").join(sketched, "node"))
+    x, y = still_open.alias("x"), still_open.alias("y")
+    rest = x.join(y, (F.col("x.cell") == F.col("y.cell")) & F.expr("x.node < y.node AND x.root != y.root") & may_link("x", "y"))
+    second = links(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    roots = connected_components(first.unionByName(second))
     rooted = nodes.select("node", "doc.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = rooted.join(first, "root").select("node", "component_id")
