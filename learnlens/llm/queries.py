@@ -11,6 +11,7 @@ from learnlens.llm.arrow_sequences import read_documents, write_sequences
 from learnlens.llm.decontamination import find_contamination
 from learnlens.llm.language_id import fit_language_model, identify_language
 from learnlens.llm.line_dedup import remove_repeated_lines
+from learnlens.llm.repeated_passages import remove_repeated_passages
 from learnlens.llm.repetition import judge_repetition
 from learnlens.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from learnlens.llm.shingle_join import group_near_duplicates
@@ -98,4 +99,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and hash of each document without the passages that an earlier one holds."""
-    raise NotImplementedError
+    cut = remove_repeated_passages(documents(spark, data_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -18,8 +18,8 @@ SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,19 +29,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
-_FOLDED = _EXACT.copy()
-_FOLDED[ord("A"):ord("Z") + 1] = _EXACT[ord("a"):ord("z") + 1]
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
+_FOLDED = BYTE_HASHES.copy()
+_FOLDED[ord("A"):ord("Z") + 1] = BYTE_HASHES[ord("a"):ord("z") + 1]
+_known_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept for the next call."""
-    if len(_powers[base]) < n:
+    if len(_known_powers[base]) < n:
         steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+        _known_powers[base] = np.multiply.accumulate(steps)
+    return _known_powers[base][:n]
 
 
 class Slice(NamedTuple):
@@ -88,8 +88,8 @@ def split_words(part: Slice, fold_case: bool = False) -> Words:
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _EXACT)[data] * _power(_BASE, len(data)), out=total[1:])
-    hashed = mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1)[start]
+    np.cumsum((_FOLDED if fold_case else BYTE_HASHES)[data] * powers(BASE, len(data)), out=total[1:])
+    hashed = mix((total[end] - total[start]) * powers(INVERSE, len(data) + 1)[start]
                  + (end - start).astype(np.uint64))
     bounds = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
@@ -101,5 +101,5 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     n = max(0, len(hashes) - width + 1)
     out = np.zeros(n, np.uint64)
     for k in range(width):
-        out = mix(out * np.uint64(_BASE) + hashes[k:k + n])
+        out = mix(out * np.uint64(BASE) + hashes[k:k + n])
     return out
