@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlens.llm.joins import broadcast_if_small, with_computed
+from learnlens.session import cut_lineage
+
 #: A run of this many template words is what makes a document contaminated ...
 MIN_RUN = 13
 #: ... and it always holds one of the windows of this width that documents are cut into, one every STEP words.
@@ -33,15 +36,20 @@ UNITS = ["mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds",
 
 def with_template(rows: DataFrame, text: str = "text") -> DataFrame:
     """Add ``words`` (without punctuation) and ``template`` (the same, with placeholders #, ~ and @)."""
-    units = ", ".join(f"'{u}'" for u in UNITS)
-    number = lambda w: f"ascii({w}) BETWEEN 48 AND 57"
-    clean = F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\p{L}\p{N}\s]+", ""), r"\s+", " "))
-    words = rows.withColumn("words", F.split(clean, " "))
-    return words.withColumn("template", F.expr(f"""transform(words, (w, i) -> CASE
-        WHEN {number('w')} THEN '#'
-        WHEN w IN ({units}) AND i > 0 AND {number('words[i - 1]')} THEN '~'
-        WHEN lower(left(w, 1)) != left(w, 1) THEN '@'
-        ELSE w END)"""))
+    replaced = lambda c, *steps: reduce(lambda x, step: F.regexp_replace(x, *step), steps, c)
+    clean = with_computed(rows, "_clean", F.trim(replaced(F.coalesce(F.col(text), F.lit("")), (r"[^\p{L}\p{N}\s]+", ""), (r"\s+", " "))))
+    # Each step puts one word for another, so that words and template stay aligned.
+    template = replaced(F.col("_clean"), (r"(?<![^ ])\p{N}[^ ]*", "#"), (f"# (?:{'|'.join(UNITS)})(?![^ ])", "# ~"),
+                        (r"(?<![^ ])\p{Lu}[^ ]*", "@"))
+    return with_computed(clean.withColumn("words", F.split("_clean", " ")), "template", F.split(template, " ")).drop("_clean")
+
+
+def window_hashes(template: str, step: int) -> Column:
+    """Hashes of every ``step``-th window of a template; null for one that is too short to match."""
+    # Slicing would copy the whole array for each window.
+    window = ", ".join(f"{template}[i + {k}]" for k in range(WINDOW))
+    return F.expr(f"""CASE WHEN size({template}) >= {MIN_RUN} THEN transform(
+        sequence(0, size({template}) - {WINDOW}, {step}), i -> xxhash64({window})) END""")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -52,26 +60,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     Every window of an item can be met at any place of a document, so a common run
     of MIN_RUN template words with MIN_LITERALS or more literal ones is always
     found. Texts shorter than that, null and empty ones match nothing. Rows that
-    share a doc_id are reported together; other columns play no part.
+    share a doc_id are reported together, rows with a null one aren't reported; other
+    columns play no part.
     """
     items = with_template(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")))
     items = items.select("item_id", F.col("words").alias("item_words"), F.col("template").alias("item_template"))
-    windows = (items.where(F.size("item_template") >= MIN_RUN)
-               .select("item_words", "item_template", "item_id", F.expr(
-                   f"posexplode(transform(sequence(1, size(item_template) - {WINDOW - 1}), i -> xxhash64(slice(item_template, i, {WINDOW}))))")
-                   .alias("item_at", "window")))
+    windows = cut_lineage(items.select("item_id", window_hashes("item_template", 1).alias("hashes"))
+                          .select("item_id", F.posexplode("hashes").alias("item_step", "window")))
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    places = (with_template(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-              .where(F.size("template") >= MIN_RUN)
-              .select("doc_id", "words", "template", F.expr(
-                  f"posexplode(transform(sequence(1, size(template) - {WINDOW - 1}, {STEP}), i -> xxhash64(slice(template, i, {WINDOW}))))")
-                  .alias("step", "window")))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    places = (with_computed(with_template(texts), "hashes", window_hashes("template", STEP))
+              .select("doc_id", "text_hash", F.posexplode("hashes").alias("step", "window")))
 
     def meet(block: int) -> DataFrame:
         """Matches with one block of windows, whose size BLOCK_WINDOWS bounds."""
         part = windows if blocks == 1 else windows.where(F.pmod("window", F.lit(blocks)) == block)
         return places.join(F.broadcast(part), "window")
 
+    met = cut_lineage(reduce(DataFrame.unionByName, map(meet, range(blocks))).drop("window"))
+    # The few texts with a match are read again, to look at the words around it.
+    matched = with_template(texts.join(broadcast_if_small(cut_lineage(met.select("doc_id", "text_hash").distinct())),
+                                       ["doc_id", "text_hash"])).dropDuplicates(["doc_id", "text_hash"])
+    around = met.join(matched, ["doc_id", "text_hash"]).join(items, "item_id")
     # The runs of MIN_RUN words that hold the window and lie within both texts, by their first word (from 1).
     run = lambda words, at: f"slice({words}, {at} + o, {MIN_RUN})"
     slots = f"""filter(zip_with({run('template', 'at')}, zip_with({run('words', 'at')}, {run('item_words', 'item_at')},
@@ -81,9 +91,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
         THEN array_distinct({slots}) END), s -> s IS NOT NULL)"""
     consistent = """exists(runs, s -> size(array_distinct(transform(s, x -> x.d))) = size(s)
         AND size(array_distinct(transform(s, x -> x.b))) = size(s))"""
-    literal = f"size(filter(slice(template, at, {WINDOW}), t -> t NOT IN ('#', '@', '~'))) >= {MIN_LITERALS - (MIN_RUN - WINDOW)}"
-    met = reduce(DataFrame.unionByName, map(meet, range(blocks)))
-    return (met.withColumn("at", F.col("step") * STEP + 1).withColumn("item_at", F.col("item_at") + 1)
+    literal = f"size(filter(slice(item_template, item_at, {WINDOW}), t -> t NOT IN ('#', '@', '~'))) >= {MIN_LITERALS - (MIN_RUN - WINDOW)}"
+    return (around.withColumn("at", F.col("step") * STEP + 1).withColumn("item_at", F.col("item_step") + 1)
             .where(literal).withColumn("runs", F.expr(runs)).where(consistent)
             .groupBy("doc_id", "item_id").agg(
                 F.count("*").alias("n_windows"),

@@ -15,19 +15,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlens.llm.joins import broadcast_if_small, with_computed
 from learnlens.session import cut_lineage, new_run_dir
 
 #: Shorter lines are too common in clean text to be removed, and stay as they are.
 MIN_WORDS = 5
-#: Up to so many 64-bit hashes (a few hundred MB in memory) are sent to all tasks; more are joined by a shuffle.
-BROADCAST_HASHES = 5_000_000
 
 
 def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Each line of MIN_WORDS or more words (as single spaces separate them) with its place and hash."""
     return (docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")))
-            .select(F.struct("doc", "text_hash", "pos").alias("place"), F.split("col", " ").alias("words"))
-            .where(F.size("words") >= MIN_WORDS).withColumn("line", F.xxhash64("words")))
+            .where(F.substring_index("col", " ", MIN_WORDS - 1) != F.col("col"))  # at least so many spaces
+            .select(F.struct("doc", "text_hash", "pos").alias("place"), F.split("col", " ").alias("words"), F.xxhash64("col").alias("line")))
 
 
 def half_hashes() -> Column:
@@ -39,8 +38,8 @@ def half_hashes() -> Column:
 
 def near_copies(lines: DataFrame) -> DataFrame:
     """Places of lines that have an earlier line within one word, among distinct lines with place and words."""
-    hashed = lines.select("place", F.expr("transform(words, w -> xxhash64(w))").alias("h"))
-    summed = hashed.withColumn("all", F.expr("aggregate(h, 0L, (x, w) -> x ^ w)"))
+    hashed = with_computed(lines.select("place", "words"), "h", F.expr("transform(words, w -> xxhash64(w))"))
+    summed = with_computed(hashed, "all", F.expr("aggregate(h, 0L, (x, w) -> x ^ w)"))
     # The word left out (-1: none), the number of words left and their hash in any order.
     variants = summed.select("place", F.explode(F.expr(
         "concat(array(struct(-1 AS gap, size(h) AS n, all AS rest)), "
@@ -73,9 +72,8 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     halves = distinct.select("line", F.explode("halves").alias("half"))
     crowded = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
     candidates = cut_lineage(halves.join(crowded, "half").select("line").distinct())
-    few = candidates.count() <= BROADCAST_HASHES
-    first = distinct.select("line", "place").join(candidates, "line", "left_semi")
-    worded = cut_lineage(lines.join(F.broadcast(first) if few else first, ["line", "place"]).select("place", "words").distinct())
+    first = cut_lineage(distinct.select("line", "place").join(candidates, "line", "left_semi"))
+    worded = cut_lineage(lines.join(broadcast_if_small(first), ["line", "place"]).select("place", "words").distinct())
     near = near_copies(worded).withColumn("near", F.lit(True))
     firsts = (distinct.join(near, "place", "left").where("copies > 1 OR near")
               .select("line", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
@@ -97,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # A flag for each line up to the last repeated one, from the sorted numbers of the repeated ones.
     flags = F.expr("""split(array_join(transform(_repeated, (p, k) ->
         concat(repeat('0', p - IF(k = 0, 0, _repeated[k - 1] + 1)), '1')), ''), '')""")
-    kept = F.expr("filter(_lines, (line, i) -> coalesce(get(_flags, i), '0') != '1')")
+    kept = F.expr("filter(zip_with(_lines, _flags, (line, flag) -> IF(flag = '1', NULL, line)), line -> line IS NOT NULL)")
     joined = (docs.withColumn("_text_hash", F.xxhash64(text)).alias("d")
               .join(found.alias("f").hint("shuffle_hash"), F.col(f"d.{doc_id}").eqNullSafe(F.col("f.doc"))
                     & (F.col("_text_hash") == F.col("f.text_hash")), "left")
