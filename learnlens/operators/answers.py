@@ -199,7 +199,9 @@ def item_cap_times(item_bank: DataFrame, test_sessions: DataFrame, answer_log: D
                .select("item_id", F.col("answer_id").alias("capped_at")))
     final = asof.groupBy("item_id").agg(F.max("exposure_after").alias("exposure"))
     return (item_bank.join(final, "item_id", "left").join(reached, "item_id", "left")
-            .withColumn("exposure", F.coalesce("exposure", F.lit(0)).cast("long")))
+            .withColumn("exposure", F.coalesce("exposure", F.lit(0)).cast("long"))
+            # A cap of 0 or less closes the item from the start.
+            .withColumn("capped_at", F.when(F.col("exposure_cap") <= 0, F.lit(-(1 << 63))).otherwise(F.col("capped_at"))))
 
 
 def overexposed_items(item_bank: DataFrame, test_sessions: DataFrame,

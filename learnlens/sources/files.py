@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from learnlens.session import path_exists
 from learnlens.sources.tables import ITEM_BANK
 
 # Text tokens that tabular tools commonly read as a missing value.
@@ -64,11 +65,14 @@ def read_item_pool_json(spark: SparkSession, path: str, multi_line: bool = False
 def append_progress(graded: DataFrame, path: str, key_columns: list[str]) -> None:
     """Append graded rows to the progress log folder, keeping repeats.
 
-    Each append adds part files with their own header line, so the log is
-    created with a header and later runs add rows without rewriting it.
+    The header line is written once, in a file of its own, when the log is created.
     """
-    graded.select(*PROGRESS_COLUMNS, *key_columns).write.mode("append").option(
-        "header", True).option("escape", '"').csv(path)
+    columns = [*PROGRESS_COLUMNS, *key_columns]
+    spark = graded.sparkSession
+    if not path_exists(spark, path):
+        header = spark.range(1).select(*[F.lit(c).alias(c) for c in columns])
+        header.coalesce(1).write.option("header", False).csv(path)
+    graded.select(*columns).write.mode("append").option("header", False).option("escape", '"').csv(path)
 
 
 def read_progress(spark: SparkSession, path: str,
@@ -78,5 +82,7 @@ def read_progress(spark: SparkSession, path: str,
         return t if isinstance(t, str) else t.simpleString()
     fields = [f"`{c}` string" for c in PROGRESS_COLUMNS]
     fields += [f"`{c}` {ddl(t)}" for c, t in key_columns.items()]
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    rows = (spark.read.option("header", False).option("escape", '"').option("multiLine", True)
             .schema(", ".join(fields)).csv(path))
+    first = PROGRESS_COLUMNS[0]
+    return rows.where(~F.col(first).eqNullSafe(F.lit(first)))  # the header line

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from learnlens.operators import items as it
@@ -48,13 +49,17 @@ def test_standardized_train_rows_have_zero_mean_unit_std(spark, odd_dir):
         assert abs(stats[f"s{i}"] - 1.0) < 1e-9
 
 
-def test_models_beat_majority_class(spark, small_dir):
-    metrics = learners.train_completion_models(spark, small_dir).collect()
+def test_models_beat_majority_class(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    metrics = learners.train_completion_models(spark, data_dir).collect()
+    outcomes = learners.clean_learner_table(spark, data_dir).groupBy("final_completion_status").count().collect()
+    majority = max(r["count"] for r in outcomes) / sum(r["count"] for r in outcomes)
     assert {r["model"] for r in metrics} == {"Logistic Regression", "Decision Tree",
                                               "Random Forest"}
     for r in metrics:
         for m in ("accuracy", "precision", "recall", "f1"):
             assert 0.0 <= r[m] <= 1.0
+        assert r["accuracy"] > majority + 0.05
 
 
 def test_forest_importances_sum_to_one(spark, small_dir):
@@ -285,3 +290,31 @@ def test_live_sessions_stream_follows_batch_trajectory(spark, small_dir):
         answered.setdefault(key, set()).add(steps[r["answer_id"]]["item_id"])
         if r["next_item_id"] is not None:
             assert r["next_item_id"] not in answered[key]
+
+
+def test_global_ranks_are_positions_over_many_partitions(spark):
+    from learnlens.functions.ranking import with_global_rank
+
+    n = 1_000_000
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = spark.range(0, n, 1, 16).select(F.expr("xxhash64(id) % 1000").alias("p"), "id")
+        ranked = with_global_rank(rows, ["p", "id"])
+        previous = Window.partitionBy(F.floor(F.col("rank") / 50_000)).orderBy("rank")
+        found = ranked.withColumn("before", F.lag(F.struct("p", "id")).over(previous)).agg(
+            F.count_distinct("rank"), F.min("rank"), F.max("rank"),
+            F.sum((F.col("before") >= F.struct("p", "id")).cast("int"))).first()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert tuple(found) == (n, 1, n, 0)
+
+
+def test_items_with_a_cap_of_zero_are_closed_from_the_start(spark, small_dir):
+    from learnlens.operators.answers import item_cap_times
+    from learnlens.sources import tables
+
+    bank, sessions, log = (tables.read_table(spark, small_dir, t) for t in ("item_bank", "test_sessions", "answer_log"))
+    times = item_cap_times(bank.withColumn("exposure_cap", F.lit(0)), sessions, log)
+    assert times.where("capped_at IS NULL OR capped_at > 0").isEmpty()
