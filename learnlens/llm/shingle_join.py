@@ -121,7 +121,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
-    while True:
+    while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -130,8 +130,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = cut_lineage(small.select("e.*").where("a != b").distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            break
         state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,14 +187,16 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = links(best.join(sketched.alias("x"), "node").join(sketched.withColumnRenamed("node", "hub").alias("y"), "hub")
                   .where(may_link("x", "y")).select(F.col("node").alias("a"), F.col("hub").alias("b")))
     # Then whatever is still divided within a cell. Copies of a text are in one group by now and aren't paired.
-    rooted = (cells.select("cell", "node").join(connected_components(first), "node", "left")
+    roots = connected_components(first)
+    rooted = (cells.select("cell", "node").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     divided = rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("cell")
     still_open = cut_lineage(rooted.join(divided, "cell").join(sketched, "node"))
     x, y = still_open.alias("x"), still_open.alias("y")
     rest = x.join(y, (F.col("x.cell") == F.col("y.cell")) & F.expr("x.node < y.node AND x.root != y.root") & may_link("x", "y"))
     second = links(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    roots = connected_components(first.unionByName(second))
+    if not second.isEmpty():
+        roots = connected_components(first.unionByName(second))
     rooted = nodes.select("node", "doc.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = rooted.join(first, "root").select("node", "component_id")
