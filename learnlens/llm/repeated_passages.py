@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from learnlens.llm.joins import broadcast_if_small
+from learnlens.llm.joins import broadcast_if_small, with_computed
 from learnlens.llm.words import BASE, BYTE_HASHES, INVERSE, Slice, mix, powers, slices
 from learnlens.session import cut_lineage
 
@@ -118,14 +118,15 @@ def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """Runs of windows that start in an earlier document too: doc, text_hash, first (byte) and windows."""
     key = ["doc", "text_hash"]
-    runs = docs.select(*key, F.inline(runs_of("text")))
+    runs = with_computed(docs, "found", runs_of("text")).select(*key, F.inline("found"))
     same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
     ranked = (runs.withColumn("owner", F.min("doc").over(same_run))
               .withColumn("mixed", F.min("run").over(same_anchor) != F.max("run").over(same_anchor))
               .where("doc > owner OR mixed"))
     ranked = cut_lineage(ranked.select(*key, "first", "windows", (F.col("doc") > F.col("owner")).alias("repeated")))
     unsettled = cut_lineage(ranked.where("NOT repeated").groupBy(*key).agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
-    single = (docs.join(broadcast_if_small(unsettled), key).select(*key, F.inline(windows_of("text", "runs")))
+    single = (with_computed(docs.join(broadcast_if_small(unsettled), key), "found", windows_of("text", "runs"))
+              .select(*key, F.inline("found"))
               .withColumn("owner", F.min("doc").over(Window.partitionBy("window"))).where("doc > owner"))
     return (ranked.where("repeated").select(*key, "first", "windows")
             .unionByName(single.select(*key, "first", F.lit(1).alias("windows"))))

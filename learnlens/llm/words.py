@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; bounds the working memory of a task (one longer text is a slice of its own).
-SLICE_BYTES = 2_000_000
+#: Text bytes handled at once (one longer text is a slice of its own). Arrays of this size stay in the processor's caches.
+SLICE_BYTES = 100_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
