@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.joins import broadcast_if_small, with_computed
+from learnlens.llm.joins import BROADCAST_ROWS, broadcast_if_small, with_computed
 from learnlens.session import cut_lineage, new_run_dir
 
 #: Shorter lines are too common in clean text to be removed, and stay as they are.
@@ -40,10 +40,15 @@ def near_copies(lines: DataFrame) -> DataFrame:
     """Places of lines that have an earlier line within one word, among distinct lines with place and words."""
     hashed = with_computed(lines.select("place", "words"), "h", F.expr("transform(words, w -> xxhash64(w))"))
     summed = with_computed(hashed, "all", F.expr("aggregate(h, 0L, (x, w) -> x ^ w)"))
+    # Most variants belong to one line only. Those that lines share are found by their hashes; equal words of a line give one.
+    keys = summed.select(F.explode(F.expr(
+        "concat(array(xxhash64(size(h), all)), transform(array_distinct(h), w -> xxhash64(size(h) - 1, all ^ w)))")).alias("key"))
+    shared = cut_lineage(keys.groupBy("key").count().where("count > 1").select("key"))
     # The word left out (-1: none), the number of words left and their hash in any order.
     variants = summed.select("place", F.explode(F.expr(
         "concat(array(struct(-1 AS gap, size(h) AS n, all AS rest)), "
         "transform(h, (w, i) -> struct(i AS gap, size(h) - 1 AS n, all ^ w AS rest)))")).alias("v")).select("place", "v.*")
+    variants = cut_lineage(variants.withColumn("key", F.xxhash64("n", "rest")).join(broadcast_if_small(shared), "key").drop("key"))
     whole = F.col("gap") == -1
     by_gap = variants.groupBy("n", "rest", "gap").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     by_rest = by_gap.groupBy("n", "rest").agg(
@@ -69,16 +74,20 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
      .groupBy("line").agg(F.min("place").alias("place"), F.first("halves").alias("halves"), F.count("*").alias("copies"))
      .write.parquet(folder))
     distinct = spark.read.parquet(folder)
-    halves = distinct.select("line", F.explode("halves").alias("half"))
-    crowded = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
-    candidates = cut_lineage(halves.join(crowded, "half").select("line").distinct())
-    first = cut_lineage(distinct.select("line", "place").join(candidates, "line", "left_semi"))
+    halves = distinct.select("line", "place", F.explode("halves").alias("half"))
+    # The halves of one line all differ, so that equal ones come from different lines.
+    crowded = cut_lineage(halves.groupBy("half").count().where("count > 1").select("half"))
+    first = cut_lineage(halves.join(broadcast_if_small(crowded), "half").select("line", "place").distinct())
     worded = cut_lineage(lines.join(broadcast_if_small(first), ["line", "place"]).select("place", "words").distinct())
     near = near_copies(worded).withColumn("near", F.lit(True))
-    firsts = (distinct.join(near, "place", "left").where("copies > 1 OR near")
-              .select("line", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
-    return (lines.select("line", "place").join(firsts, "line").where("near OR place > first")
-            .groupBy("place.doc", "place.text_hash").agg(F.sort_array(F.collect_set("place.pos")).alias("repeated")))
+    firsts = cut_lineage(distinct.select("line", "place", "copies").join(broadcast_if_small(cut_lineage(near)), "place", "left")
+                         .where("copies > 1 OR near")
+                         .select("line", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
+    repeated = cut_lineage(lines.select("line", "place").join(broadcast_if_small(firsts), "line")
+                           .where("near OR place > first").select("place.*").distinct())
+    found = repeated.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_list("pos")).alias("repeated"))
+    # The number of repeated lines bounds the size of their lists.
+    return F.broadcast(found) if repeated.count() <= BROADCAST_ROWS else found.hint("shuffle_hash")
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         concat(repeat('0', p - IF(k = 0, 0, _repeated[k - 1] + 1)), '1')), ''), '')""")
     kept = F.expr("filter(zip_with(_lines, _flags, (line, flag) -> IF(flag = '1', NULL, line)), line -> line IS NOT NULL)")
     joined = (docs.withColumn("_text_hash", F.xxhash64(text)).alias("d")
-              .join(found.alias("f").hint("shuffle_hash"), F.col(f"d.{doc_id}").eqNullSafe(F.col("f.doc"))
+              .join(found.alias("f"), F.col(f"d.{doc_id}").eqNullSafe(F.col("f.doc"))
                     & (F.col("_text_hash") == F.col("f.text_hash")), "left")
               .select("d.*", F.col("f.repeated").alias("_repeated")).withColumn("_lines", lines).withColumn("_flags", flags))
     changed = F.col("_repeated").isNotNull()
