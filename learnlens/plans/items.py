@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from learnlens import sql_common as S
 from learnlens.operators import ability as ab
 from learnlens.operators import items as it
+from learnlens.session import path_exists
 from learnlens.sources import files
 from learnlens.sources.tables import read_table
 
@@ -39,14 +40,16 @@ def calibration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_calibration(spark: SparkSession, data_dir: str, out_dir: str, version: str) -> DataFrame:
     """Calibrate and publish: write the bank as ``items/version=<v>`` and a JSON export.
 
-    Rerunning with the same inputs and version overwrites that version with the
-    same rows. Returns the written bank read back from storage.
+    A version that is already published stays as it is. Returns the written bank
+    read back from storage.
     """
-    bank = calibrate_item_bank(spark, data_dir)
-    target = f"{out_dir.rstrip('/')}/items/version={version}"
-    bank.write.mode("overwrite").parquet(target)
+    out = out_dir.rstrip("/")
+    target, export = f"{out}/items/version={version}", f"{out}/item_pool_json/version={version}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        calibrate_item_bank(spark, data_dir).write.parquet(target)
     written = spark.read.parquet(target)
-    files.write_item_pool_json(written, f"{out_dir.rstrip('/')}/item_pool_json/version={version}")
+    if not path_exists(spark, f"{export}/_SUCCESS"):
+        files.write_item_pool_json(written, export)
     return written
 
 

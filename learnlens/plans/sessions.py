@@ -9,12 +9,14 @@ tests as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlens import sql_common as S
 from learnlens.operators import ability as ab
 from learnlens.operators import answers as an
 from learnlens.operators import items as it
-from learnlens.plans.items import CALIBRATED_BANK_CTE
+from learnlens.plans.items import CALIBRATED_BANK_CTE, run_calibration
+from learnlens.session import path_exists
 from learnlens.sources.tables import read_table
 
 
@@ -56,6 +58,20 @@ def session_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.final_scores(calibrated, sessions, answers)
 
 
+def run_session_scoring(spark: SparkSession, data_dir: str, out_dir: str, version: str) -> DataFrame:
+    """Calibrate the item bank, keep it as ``version``, and write the report of all sessions scored with it.
+
+    The report is ``score_report/version=<v>``. A version that is already
+    published stays as it is. Returns the written report.
+    """
+    target = f"{out_dir.rstrip('/')}/score_report/version={version}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        _, sessions, answers = _inputs(spark, data_dir)
+        bank = run_calibration(spark, data_dir, out_dir, version)
+        ab.final_scores(bank, sessions, answers).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def resolve_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.resolve_answers(*_inputs(spark, data_dir))
 
@@ -64,6 +80,25 @@ def ingest_answer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.answer_status(*_inputs(spark, data_dir))
 
 
+def run_answer_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Append valid answers to the table ``clean`` and all others, with their status, to ``quarantine``.
+
+    Answers that a table holds already aren't added again, so that a repeated or
+    restarted run neither loses nor doubles any. A quarantined answer whose item or
+    session has become known since is added to the clean table and stays in quarantine
+    too. Returns the clean table.
+    """
+    checked = ingest_answer_log(spark, data_dir)
+    valid = F.col("status") == an.STATUS_OK
+    clean, quarantine = (f"{out_dir.rstrip('/')}/{name}" for name in ("clean", "quarantine"))
+    for path, rows in ((clean, checked.where(valid)), (quarantine, checked.where(~valid))):
+        if path_exists(spark, path):
+            held = spark.read.schema(rows.schema).parquet(path).select(F.col("answer_id").alias("_held"))
+            rows = rows.join(held, F.col("answer_id").eqNullSafe(F.col("_held")), "left_anti")
+        rows.write.mode("append").parquet(path)
+    return spark.read.parquet(clean)
+
+
 def exposure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.exposure_counts(*_inputs(spark, data_dir))
 

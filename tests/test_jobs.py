@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from learnlens.plans import items, learners, proctoring, recommend
+from learnlens.plans import items, learners, proctoring, recommend, sessions
 from learnlens.sources import files
 from learnlens.sources.tables import read_table
 
@@ -30,6 +30,24 @@ def test_calibration_publishes_bank_and_json(spark, small_dir):
         expected.select(*files.ITEM_POOL_FIELDS))
 
 
+def test_scoring_keeps_the_bank_version_and_its_report(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="scoring-")
+    first = _rows(sessions.run_session_scoring(spark, small_dir, out, version="v1"))
+    assert first == _rows(sessions.run_session_scoring(spark, small_dir, out, version="v1"))
+    assert first == _rows(sessions.session_score_report(spark, small_dir))
+    bank = items.calibrate_item_bank(spark, small_dir)
+    assert _rows(spark.read.parquet(f"{out}/items/version=v1").select(*bank.columns)) == _rows(bank)
+
+
+def test_answer_ingest_adds_each_answer_once(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    for _ in range(2):
+        clean = sessions.run_answer_ingest(spark, odd_dir, out)
+        quarantine = spark.read.parquet(f"{out}/quarantine")
+        assert clean.where("status != 'ok'").isEmpty() and quarantine.where("status = 'ok'").isEmpty()
+        assert _rows(clean.unionByName(quarantine)) == _rows(sessions.ingest_answer_log(spark, odd_dir))
+
+
 def test_clean_learner_csv_round_trip(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="clean-")
     counts = {r["stage"]: r["n_rows"] for r in
