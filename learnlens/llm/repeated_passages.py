@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from learnlens.llm.joins import broadcast_if_small, with_computed
+from learnlens.llm.joins import with_computed
 from learnlens.llm.words import BASE, BYTE_HASHES, INVERSE, Slice, mix, powers, slices
 from learnlens.session import cut_lineage
 
@@ -125,7 +125,8 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
               .where("doc > owner OR mixed"))
     ranked = cut_lineage(ranked.select(*key, "first", "windows", (F.col("doc") > F.col("owner")).alias("repeated")))
     unsettled = cut_lineage(ranked.where("NOT repeated").groupBy(*key).agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
-    single = (with_computed(docs.join(broadcast_if_small(unsettled), key), "found", windows_of("text", "runs"))
+    # A row holds all open runs of a document, as much as its text, so both sides are shuffled.
+    single = (with_computed(docs.join(unsettled.hint("shuffle_hash"), key), "found", windows_of("text", "runs"))
               .select(*key, F.inline("found"))
               .withColumn("owner", F.min("doc").over(Window.partitionBy("window"))).where("doc > owner"))
     return (ranked.where("repeated").select(*key, "first", "windows")
