@@ -4,7 +4,8 @@ A text is the TF-IDF vector of its byte trigrams, hashed to a fixed number of
 dimensions and scaled to length one. Each language has a few centroids, found by
 clustering labelled texts on the sphere, so that a language may hold unlike kinds
 of text. A text gets the language of the centroid with the highest cosine and is
-rejected if even that one is too far.
+rejected if even that one is too far. Cosines grow with length, for unknown languages
+and junk too, so how far is too far is learned by centroid and length.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from learnlens.llm.words import slices
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
+#: Lengths are told apart by powers of two of the number of different trigrams, which repeats don't raise.
+LENGTHS = DIMENSIONS.bit_length()
+#: A text is rejected if its cosine is below this share of what all but RARE of the labelled texts like it reach.
+SLACK, RARE = 0.8, 0.01
+#: So many labelled texts at least say what is usual.
+ENOUGH = 20
 
 # Digits, ASCII punctuation and white space all count as one space; letters in lower case.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -45,12 +52,34 @@ def trigram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 class LanguageModel(NamedTuple):
-    """Unit centroids (one a row), the language of each, the weight of each dimension and the least cosine."""
+    """Unit centroids (one a row), the language of each, the weight of each dimension and the least cosine by centroid and length."""
 
     centroids: np.ndarray
     languages: list[str]
     idf: np.ndarray
-    min_cosine: float
+    least: np.ndarray
+
+
+def length_classes(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def least_cosines(cosines: np.ndarray, nearest: np.ndarray, lengths: np.ndarray, centroids: int, default: float) -> np.ndarray:
+    """The least cosine to accept, by centroid and length, from those of labelled texts.
+
+    Where a centroid has too few texts of a length, shorter ones count too, and then
+    those of all centroids; ``default`` holds where these are too few as well.
+    """
+    def learned(own: np.ndarray, length: int) -> float | None:
+        for shortest in range(length, -1, -1):
+            like = cosines[own & (lengths >= shortest) & (lengths <= length)]
+            if len(like) >= ENOUGH:
+                return max(default, SLACK * float(np.quantile(like, RARE)))
+        return None
+
+    everywhere = [learned(np.ones(len(cosines), bool), n) or default for n in range(LENGTHS)]
+    return np.array([[learned(nearest == j, n) or everywhere[n] for n in range(LENGTHS)]
+                     for j in range(centroids)]).reshape(-1, LENGTHS)
 
 
 def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -82,6 +111,8 @@ def fit_language_model(labelled: DataFrame, key: Column, text: str = "text", lan
     languages and chosen by the hash of ``key``; this bounds what reaches the
     driver (8 KB a text). A centroid whose nearest sample texts mostly carry another
     label is dropped, which keeps mislabelled texts from speaking for a language.
+    The least cosine is learned from the same sample; ``min_cosine`` is its lower
+    bound, and holds for lengths of which the sample has too few texts.
     Rows with a null text or label are left out; without any labelled row the model has no
     centroid and every text is undetermined.
     """
@@ -89,7 +120,7 @@ def fit_language_model(labelled: DataFrame, key: Column, text: str = "text", lan
     totals = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}  # one row for each language
     total = sum(totals.values())
     if not total:
-        return LanguageModel(np.zeros((0, DIMENSIONS)), [], np.ones(DIMENSIONS), min_cosine)
+        return LanguageModel(np.zeros((0, DIMENSIONS)), [], np.ones(DIMENSIONS), np.zeros((0, LENGTHS)))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(DIMENSIONS, np.int64)
@@ -124,32 +155,48 @@ def fit_language_model(labelled: DataFrame, key: Column, text: str = "text", lan
     nearest = (vectors @ centroids.T).argmax(axis=1)
     agree = np.bincount(nearest, labels == languages[nearest], minlength=len(centroids))
     kept = 2 * agree > np.bincount(nearest, minlength=len(centroids))
-    return LanguageModel(centroids[kept], languages[kept].tolist(), idf, min_cosine)
+    centroids, languages = centroids[kept], languages[kept]
+    if not len(centroids):
+        return LanguageModel(centroids, [], idf, np.zeros((0, LENGTHS)))
+    cosines = vectors @ centroids.T
+    nearest = cosines.argmax(axis=1)
+    # Each text is compared with the others of its centroid, as a new text would be.
+    sums = np.array([vectors[nearest == j].sum(axis=0) for j in range(len(centroids))])
+    others = sums[nearest] - vectors
+    size = np.linalg.norm(others, axis=1)
+    usual = (labels == languages[nearest]) & (size > 1e-6)
+    alike = (vectors * others).sum(axis=1)[usual] / size[usual]
+    least = least_cosines(alike, nearest[usual], length_classes(counts)[usual], len(centroids), min_cosine)
+    return LanguageModel(centroids, languages.tolist(), idf, least)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add lang_pred, score (cosine to the nearest centroid, 0 to 1) and rejected.
 
     ``rejected`` is true if the text has no letter or its score is below the
-    model's least cosine. A null text or one without a letter is undetermined
+    model's least cosine for that centroid and the text's length. A null text or one without a letter is undetermined
     (``und``, score 0). Only the text is looked at; repeated rows get the same
     answer, and earlier columns called lang_pred, score or rejected are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few vectors for each language
 
-    @F.arrow_udf("struct<lang_pred string, score double>")
+    @F.arrow_udf("struct<lang_pred string, score double, far boolean>")
     def nearest(texts: pa.Array) -> pa.Array:
-        known, names, scores = shared.value, [], []
+        known, names, scores, far = shared.value, [], [], []
         rows: list[np.ndarray] = []
 
         def flush() -> None:
             if rows and known.languages:
-                cosines = unit_vectors(np.array(rows), known.idf) @ known.centroids.T
-                names.extend(known.languages[j] for j in cosines.argmax(axis=1))
+                counts = np.array(rows)
+                cosines = unit_vectors(counts, known.idf) @ known.centroids.T
+                best = cosines.argmax(axis=1)
+                names.extend(known.languages[j] for j in best)
                 scores.extend(np.clip(cosines.max(axis=1), 0, 1).tolist())
+                far.extend((cosines.max(axis=1) < known.least[best, length_classes(counts)]).tolist())
             else:
                 names.extend([UNDETERMINED] * len(rows))
                 scores.extend([0.0] * len(rows))
+                far.extend([True] * len(rows))
             rows.clear()
 
         for counts in trigram_counts(texts):
@@ -157,12 +204,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             if len(rows) == 256:
                 flush()
         flush()
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(far, pa.bool_())],
+                                          ["lang_pred", "score", "far"])
 
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn("_nearest", nearest(text)).withColumn("_lettered", lettered)
     return (found.withColumn("lang_pred", F.when(F.col("_lettered"), F.col("_nearest.lang_pred")).otherwise(UNDETERMINED))
             .withColumn("score", F.when(F.col("_lettered"), F.col("_nearest.score")).otherwise(0.0))
-            .withColumn("rejected", ~F.col("_lettered") | (F.col("score") < model.min_cosine))
+            .withColumn("rejected", ~F.col("_lettered") | F.col("_nearest.far"))
             .drop("_nearest", "_lettered"))
