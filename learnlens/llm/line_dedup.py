@@ -6,6 +6,9 @@ word replaced, added or missing) share a variant. Only lines that share their
 first or second half with another line can be that close, so only those are
 expanded. Matches are verified word by word, and the earliest line stays.
 
+Short lines are common in clean text. They go only as exact copies between lines that
+go, so that a copied document leaves no fragment.
+
 A line's place is its document id, the hash of the document's text and its number
 in the document; places order the lines of the corpus.
 """
@@ -18,14 +21,19 @@ from pyspark.sql import functions as F
 from learnlens.llm.joins import BROADCAST_ROWS, broadcast_if_small, with_computed
 from learnlens.session import cut_lineage, new_run_dir
 
-#: Shorter lines are too common in clean text to be removed, and stay as they are.
+#: Shorter lines are too common in clean text to be removed for themselves.
 MIN_WORDS = 5
 
 
+def is_long(line: str) -> str:
+    """SQL that tells whether a line has MIN_WORDS or more words (as single spaces separate them)."""
+    return f"substring_index({line}, ' ', {MIN_WORDS - 1}) != {line}"
+
+
 def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each line of MIN_WORDS or more words (as single spaces separate them) with its place and hash."""
+    """Each line of MIN_WORDS or more words with its place and hash."""
     return (docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")))
-            .where(F.substring_index("col", " ", MIN_WORDS - 1) != F.col("col"))  # at least so many spaces
+            .where(is_long("col"))
             .select(F.struct("doc", "text_hash", "pos").alias("place"), F.split("col", " ").alias("words"), F.xxhash64("col").alias("line")))
 
 
@@ -65,8 +73,44 @@ def near_copies(lines: DataFrame) -> DataFrame:
     return pairs.join(lines, "place").join(other, "earlier").where(within_one).select("place").distinct()
 
 
+def with_flags(docs: DataFrame, found: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Add _text_hash, _repeated (the numbers found for each text), _lines and _flags ('1' for a repeated line, up to the last one)."""
+    flags = F.expr("""split(array_join(transform(_repeated, (p, k) ->
+        concat(repeat('0', p - IF(k = 0, 0, _repeated[k - 1] + 1)), '1')), ''), '')""")
+    return (docs.withColumn("_text_hash", F.xxhash64(text)).alias("d")
+            .join(found.alias("f"), F.col(f"d.{doc_id}").eqNullSafe(F.col("f.doc"))
+                  & (F.col("_text_hash") == F.col("f.text_hash")), "left")
+            .select("d.*", F.col("f.repeated").alias("_repeated")).withColumn("_lines", F.split(text, "\n")).withColumn("_flags", flags))
+
+
+def by_text(repeated: DataFrame) -> DataFrame:
+    """The sorted numbers of repeated lines for each text."""
+    found = repeated.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_list("pos")).alias("repeated"))
+    # The number of repeated lines bounds the size of their lists.
+    return F.broadcast(found) if repeated.count() <= BROADCAST_ROWS else found.hint("shuffle_hash")
+
+
+def copied_short_lines(docs: DataFrame, repeated: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Places of short lines that have an earlier copy, and whose next long lines before and after are repeated or missing."""
+    changed = with_flags(docs.select(doc_id, text), by_text(repeated), doc_id, text).where("_repeated IS NOT NULL")
+    # A letter for each line: Repeated, Long or short; then k for the short ones that follow or precede a long one that stays.
+    marks = F.expr(f"array_join(zip_with(_lines, _flags, (x, flag) -> CASE WHEN flag = '1' THEN 'R' WHEN {is_long('x')} THEN 'L' ELSE 's' END), '')")
+    for _ in range(2):
+        marks = F.reverse(F.regexp_replace(marks, r"(?:(L)|\G(?!^))s", "$1k"))
+    between = (with_computed(changed, "_marks", F.split(marks, ""))
+               .select(F.col(doc_id).alias("doc"), F.col("_text_hash").alias("text_hash"),
+                       F.posexplode(F.expr("zip_with(_lines, _marks, (x, mark) -> IF(mark = 's', xxhash64(x), NULL))")))
+               .where("col IS NOT NULL").select(F.struct("doc", "text_hash", "pos").alias("place"), F.col("col").alias("line")))
+    between = cut_lineage(between.distinct())
+    wanted = cut_lineage(between.select("line").distinct())
+    short = (docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")))
+             .where(f"NOT ({is_long('col')})").select(F.struct("doc", "text_hash", "pos").alias("place"), F.xxhash64("col").alias("line")))
+    first = cut_lineage(short.join(broadcast_if_small(wanted), "line").groupBy("line").agg(F.min("place").alias("first")))
+    return between.join(broadcast_if_small(first), "line").where("place > first").select("place.*")
+
+
 def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Lines to remove, as doc, text_hash and the sorted array ``repeated`` with true at the number of each."""
+    """Lines to remove, as doc, text_hash and the sorted array ``repeated`` of their numbers."""
     spark = docs.sparkSession
     lines = split_lines(docs, doc_id, text)
     folder = new_run_dir(spark, "distinct-lines")
@@ -85,30 +129,21 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                          .select("line", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
     repeated = cut_lineage(lines.select("line", "place").join(broadcast_if_small(firsts), "line")
                            .where("near OR place > first").select("place.*").distinct())
-    found = repeated.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_list("pos")).alias("repeated"))
-    # The number of repeated lines bounds the size of their lists.
-    return F.broadcast(found) if repeated.count() <= BROADCAST_ROWS else found.hint("shuffle_hash")
+    return by_text(cut_lineage(repeated.unionByName(copied_short_lines(docs, repeated, doc_id, text))))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the lines that repeat an earlier one; adds n_lines and n_removed.
 
     What counts as repeated is judged on the input, not on what is left. Lines of
-    under MIN_WORDS words stay. A null text stays null with 0 lines, an empty one has one
+    under MIN_WORDS words stay, unless they are exact copies and the nearest longer
+    lines on both sides go. A null text stays null with 0 lines, an empty one has one
     empty line. Rows with the same id and text are alike in every line and keep the
     same ones. Null ids come before all others. Other columns stay; earlier ones
     called n_lines or n_removed are replaced.
     """
-    found = find_repeated_lines(docs, doc_id, text)
-    lines = F.split(text, "\n")
-    # A flag for each line up to the last repeated one, from the sorted numbers of the repeated ones.
-    flags = F.expr("""split(array_join(transform(_repeated, (p, k) ->
-        concat(repeat('0', p - IF(k = 0, 0, _repeated[k - 1] + 1)), '1')), ''), '')""")
     kept = F.expr("filter(zip_with(_lines, _flags, (line, flag) -> IF(flag = '1', NULL, line)), line -> line IS NOT NULL)")
-    joined = (docs.withColumn("_text_hash", F.xxhash64(text)).alias("d")
-              .join(found.alias("f"), F.col(f"d.{doc_id}").eqNullSafe(F.col("f.doc"))
-                    & (F.col("_text_hash") == F.col("f.text_hash")), "left")
-              .select("d.*", F.col("f.repeated").alias("_repeated")).withColumn("_lines", lines).withColumn("_flags", flags))
+    joined = with_flags(docs, find_repeated_lines(docs, doc_id, text), doc_id, text)
     changed = F.col("_repeated").isNotNull()
     return (joined.withColumn("n_lines", F.greatest(F.size("_lines"), F.lit(0)))
             .withColumn("n_removed", F.greatest(F.size("_repeated"), F.lit(0)))
