@@ -97,15 +97,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     starts = f"sequence(greatest(-{STEP - 1}, 1 - at, 1 - item_at), 0)"
     runs = f"""filter(transform({starts}, o ->
         CASE WHEN {run('template', 'at')} = {run('item_template', 'item_at')} AND size({run('template', 'at')}) = {MIN_RUN}
+            AND size(filter({run('template', 'at')}, t -> t NOT IN ('#', '@', '~'))) >= {MIN_LITERALS}
         THEN array_distinct({slots}) END), s -> s IS NOT NULL)"""
     consistent = """exists(runs, s -> size(array_distinct(transform(s, x -> x.d))) = size(s)
         AND size(array_distinct(transform(s, x -> x.b))) = size(s))"""
-    literal = f"size(filter(slice(item_template, item_at, {WINDOW}), t -> t NOT IN ('#', '@', '~'))) >= {MIN_LITERALS - (MIN_RUN - WINDOW)}"
     same_words = f"""exists({starts}, o -> {run('folded', 'at')} = {run('item_folded', 'item_at')}
         AND size({run('folded', 'at')}) = {MIN_RUN} AND size(filter({run('template', 'at')}, t -> t != '#')) >= {MIN_LITERALS})"""
     # Windows that are met both as templates and by their words count once.
     once = f"NOT by_words OR slice(template, at, {WINDOW}) != slice(item_template, item_at, {WINDOW})"
-    return (around.where(once).withColumn("runs", F.expr(runs)).withColumn("alike", F.expr(f"{literal} AND {consistent}"))
+    return (around.where(once).withColumn("runs", F.expr(runs)).withColumn("alike", F.expr(consistent))
             .where(f"alike OR {same_words}")
             .groupBy("doc_id", "item_id").agg(
                 F.count("*").alias("n_windows"),
