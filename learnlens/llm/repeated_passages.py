@@ -1,8 +1,9 @@
-"""Removes passages that an earlier document holds, by prefix doubling over sampled positions.
+"""Removes passages that an earlier document holds, by hashes of sampled anchors and then of whole windows.
 
 A passage counts as repeated if WIDTH bytes of it also start in a document with a
-smaller id. Sorting every position of the corpus by ever longer prefixes would
-move many times the corpus, so the first round ranks one position of each
+smaller id. Sorting every position of the corpus by ever longer prefixes (prefix
+doubling) would move many times the corpus in each round. As only one width counts, two
+rounds of hashes do instead: the first ranks one position of each
 window: of the 20-byte strings in it, the one with the least hash. Equal windows
 choose the same. Windows that share this anchor form runs, and a run is ranked as
 a whole. Only where an anchor's string isn't unique and its runs differ are single
