@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from learnlens.llm.arrow_sequences import read_documents, write_sequences
 from learnlens.llm.decontamination import find_contamination
+from learnlens.llm.fingerprint_index import group_fingerprints
 from learnlens.llm.language_id import fit_language_model, identify_language
 from learnlens.llm.line_dedup import remove_repeated_lines
 from learnlens.llm.repeated_passages import remove_repeated_passages
 from learnlens.llm.repetition import judge_repetition
 from learnlens.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from learnlens.llm.shingle_join import group_near_duplicates
+from learnlens.llm.source_audit import compare_sources
 from learnlens.llm.token_counts import with_token_counts
 from learnlens.llm.url_filter import judge_urls
 from learnlens.session import new_run_dir
@@ -101,3 +103,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and hash of each document without the passages that an earlier one holds."""
     cut = remove_repeated_passages(documents(spark, data_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from one another, and the terms that tell each one from its language."""
+    return compare_sources(documents(spark, data_dir))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near copies that it belongs to."""
+    return group_fingerprints(documents(spark, data_dir))
