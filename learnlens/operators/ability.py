@@ -1,10 +1,9 @@
 """Ability estimation (EAP on a 61-point grid), trajectories, stop rule and score reports.
 
-The likelihood of each session is kept as 61 summed log-factors, one column per
-grid point. A session estimate is then a plain hash aggregate (61 ``sum``
-columns, partial aggregation on the map side) and a trajectory is the same sums
-as running window aggregates ordered by answer_id; neither needs to explode the
-grid into rows or collect a session's answers into one place.
+A session's estimate comes from 61 summed log-factors, one column per grid point: a plain hash
+aggregate with partial sums on the map side. A trajectory needs the sums after every
+answer; they are computed behind the shuffle by session, which carries only item parameters (see
+:mod:`learnlens.operators.replay`).
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions import irt
-from learnlens.operators.answers import (SESSION_KEYS, counted_answers, distinct_sessions,
-                                         running_sums_by_block, session_keys)
+from learnlens.operators.answers import (COUNTING_COLUMNS, SESSION_KEYS, counted_answers, distinct_sessions,
+                                         session_keys)
+from learnlens.operators.replay import answer_steps
 
 BASIC_SEM_THRESHOLD = 0.30
 BALANCED_SEM_THRESHOLD = 0.28
@@ -45,12 +45,10 @@ def estimate_ability(item_bank: DataFrame, test_sessions: DataFrame, answer_log:
 def ability_trajectory(item_bank: DataFrame, test_sessions: DataFrame, answer_log: DataFrame,
                        sem_method: str = "prior_grid") -> DataFrame:
     """Ability after every counted answer, in answer_id order within each session."""
-    counted = with_loglik(counted_answers(item_bank, test_sessions, answer_log, by_session=False))
-    names = irt.loglik_names()
-    sums = running_sums_by_block(counted.select("answer_id", *SESSION_KEYS, "item_id", *names),
-                                 SESSION_KEYS, names, count_name="step")
-    return irt.with_eap(sums, names, "step",
-                        ["answer_id", *SESSION_KEYS, "item_id", "step"], sem_method)
+    items = item_bank.select("item_id", "a", "b", "c")
+    counted = answer_log.select(*COUNTING_COLUMNS).join(session_keys(test_sessions), SESSION_KEYS, "left_semi").join(items, "item_id")
+    return answer_steps(counted, sem_method=sem_method).select(
+        "answer_id", *SESSION_KEYS, "item_id", F.col("n").alias("step"), "theta", "sem")
 
 
 def stop_decision(ability: DataFrame, threshold: float = BASIC_SEM_THRESHOLD) -> DataFrame:

@@ -122,38 +122,6 @@ def exposure_counts(item_bank: DataFrame, test_sessions: DataFrame,
                     "exposure_cap"))
 
 
-def running_sums_by_block(events: DataFrame, keys: list[str], values: list[str],
-                          order: str = "answer_id", block: int = ANSWER_BLOCK,
-                          count_name: str = "step") -> DataFrame:
-    """Running sums of ``values`` and a running row count per ``keys`` in ``order``.
-
-    Each running total is (totals of the key's earlier blocks of ``order``) +
-    (running total inside the block), so even a key holding a large share of
-    all rows is spread over many tasks: the in-block windows are keyed by
-    (keys, block), and the carried totals come from a per-(keys, block)
-    partial aggregate.
-    """
-    keyed = events.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    part = ", ".join(keys)
-    earlier = (f"OVER (PARTITION BY {part} ORDER BY _blk "
-               "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    per_block = keyed.groupBy(*keys, "_blk").agg(
-        F.count(F.lit(1)).alias("_c__count"), *[F.expr(f"sum({v})").alias(f"_c_{v}") for v in values])
-    carry = per_block.selectExpr(
-        *keys, "_blk", *[f"coalesce(sum(_c_{v}) {earlier}, 0) AS _c_{v}" for v in ["_count", *values]])
-    running = (f"OVER (PARTITION BY {part}, _blk ORDER BY {order} "
-               "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
-    others = [c for c in keyed.columns if c not in values and c != "_blk" and c not in keys]
-    within = keyed.selectExpr(
-        *keys, "_blk", *others,
-        f"row_number() OVER (PARTITION BY {part}, _blk ORDER BY {order}) AS _w__count",
-        *[f"sum({v}) {running} AS _w_{v}" for v in values])
-    joined = within.join(carry, [*keys, "_blk"])
-    return joined.selectExpr(
-        *keys, *others, f"CAST(_c__count + _w__count AS BIGINT) AS {count_name}",
-        *[f"_c_{v} + _w_{v} AS {v}" for v in values])
-
-
 def running_count_by_block(events: DataFrame, key: str, order: str = "answer_id",
                            block: int = ANSWER_BLOCK, name: str = "running") -> DataFrame:
     """Running count of rows per ``key`` in ``order``, counting the current row.
@@ -185,25 +153,6 @@ def exposure_asof(item_bank: DataFrame, test_sessions: DataFrame,
                       (F.col("exposure_after") >= F.col("exposure_cap")).alias("reached_cap"))
 
 
-def item_cap_times(item_bank: DataFrame, test_sessions: DataFrame, answer_log: DataFrame,
-                   block: int = ANSWER_BLOCK) -> DataFrame:
-    """Per item: final exposure and the answer_id at which exposure reached the cap.
-
-    An item can be served at answer x exactly when x < capped_at (or capped_at
-    is null): that is when fewer than ``exposure_cap`` answers to it have
-    answer_id <= x. One row per item bank item.
-    """
-    asof = exposure_asof(item_bank, test_sessions, answer_log, block)
-    reached = (asof.join(item_bank.select("item_id", "exposure_cap"), "item_id")
-               .where(F.col("exposure_after") == F.col("exposure_cap"))
-               .select("item_id", F.col("answer_id").alias("capped_at")))
-    final = asof.groupBy("item_id").agg(F.max("exposure_after").alias("exposure"))
-    return (item_bank.join(final, "item_id", "left").join(reached, "item_id", "left")
-            .withColumn("exposure", F.coalesce("exposure", F.lit(0)).cast("long"))
-            # A cap of 0 or less closes the item from the start.
-            .withColumn("capped_at", F.when(F.col("exposure_cap") <= 0, F.lit(-(1 << 63))).otherwise(F.col("capped_at"))))
-
-
 def overexposed_items(item_bank: DataFrame, test_sessions: DataFrame,
                       answer_log: DataFrame) -> DataFrame:
     counts = exposure_counts(item_bank, test_sessions, answer_log)

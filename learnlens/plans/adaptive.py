@@ -43,6 +43,12 @@ def replay_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad.replay_sessions(*_inputs(spark, data_dir))
 
 
+def replay_sessions_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic replay of sessions that end at their stop: what came later is ignored."""
+    items, sessions, answers = _inputs(spark, data_dir)
+    return ad.replay_sessions(items, sessions, ad.until_stop(items, sessions, answers))
+
+
 def replay_balanced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad.replay_balanced_sessions(*_inputs(spark, data_dir))
 

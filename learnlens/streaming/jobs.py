@@ -20,7 +20,7 @@ from learnlens.operators import proctoring as pr
 from learnlens.operators import quiz as qz
 from learnlens.sources import files
 from learnlens.sources.tables import read_stream
-from learnlens.streaming.incremental import append_batch, new_rows, run_available
+from learnlens.streaming.incremental import RunningTable, append_batch, new_rows, run_available
 
 WINDOW = "1 minute"
 
@@ -43,14 +43,13 @@ def frames_job(spark: SparkSession, frames_path: str, out_dir: str,
         analyzed = pr.analyze_frames(fresh).join(
             fresh.select("session_id", "frame_id", "event_time"), ["session_id", "frame_id"])
         append_batch(pr.frame_signals(analyzed), _p(out_dir, "signals"), batch_id)
-        append_batch(pr.proctoring_summary(analyzed), _p(out_dir, "summary_parts"), batch_id)
+        _summary(out_dir).add(pr.proctoring_summary(analyzed), batch_id)
         windows = analyzed.groupBy("session_id", F.window("event_time", WINDOW).alias("w")).agg(
             F.count(F.lit(1)).alias("n_frames"),
             F.count_if(~F.col("clean_frame")).alias("n_flagged"),
             F.sum(F.size("signals")).cast("long").alias("n_signals"))
-        append_batch(windows.select("session_id", F.col("w.start").alias("window_start"),
-                                    "n_frames", "n_flagged", "n_signals"),
-                     _p(out_dir, "window_parts"), batch_id)
+        _windows(out_dir).add(windows.select("session_id", F.col("w.start").alias("window_start"),
+                                             "n_frames", "n_flagged", "n_signals"), batch_id)
         fresh.unpersist()
 
     run_available(stream, handle, _p(out_dir, "_checkpoint"))
@@ -60,17 +59,25 @@ def read_signals(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(_p(out_dir, "signals")).drop("batch_id")
 
 
+def _sums(path: str, keys: list[str], values: list[str]) -> RunningTable:
+    """A running table of sums by key."""
+    return RunningTable(path, lambda df: df.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]))
+
+
+def _summary(out_dir: str) -> RunningTable:
+    return _sums(_p(out_dir, "summary"), ["session_id"], ["n_frames", "n_clean", "n_flagged", "n_signals"])
+
+
+def _windows(out_dir: str) -> RunningTable:
+    return _sums(_p(out_dir, "windows"), ["session_id", "window_start"], ["n_frames", "n_flagged", "n_signals"])
+
+
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = spark.read.parquet(_p(out_dir, "summary_parts"))
-    return parts.groupBy("session_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("n_frames", "n_clean", "n_flagged",
-                                                     "n_signals")])
+    return _summary(out_dir).current(spark)
 
 
 def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = spark.read.parquet(_p(out_dir, "window_parts"))
-    per = parts.groupBy("session_id", "window_start").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("n_frames", "n_flagged", "n_signals")])
+    per = _windows(out_dir).current(spark)
     return per.select("session_id", "window_start",
                       (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
                       "n_frames", "n_flagged", "n_signals")
@@ -95,11 +102,10 @@ def answers_job(spark: SparkSession, answers_path: str, item_bank: DataFrame,
         append_batch(status.where(F.col("status") != an.STATUS_OK),
                      _p(out_dir, "quarantine"), batch_id)
         counted = ab.with_loglik(an.counted_answers(item_bank, test_sessions, fresh))
-        append_batch(counted.groupBy("item_id").agg(F.count(F.lit(1)).alias("exposure")),
-                     _p(out_dir, "exposure_parts"), batch_id)
+        _exposure(out_dir).add(counted.groupBy("item_id").agg(F.count(F.lit(1)).alias("exposure")), batch_id)
         sums = counted.groupBy(*an.SESSION_KEYS).agg(
             F.count(F.lit(1)).alias("n_answers"), *[F.sum(n).alias(n) for n in names])
-        append_batch(sums, _p(out_dir, "ability_parts"), batch_id)
+        _ability(out_dir).add(sums, batch_id)
         fresh.unpersist()
 
     run_available(stream, handle, _p(out_dir, "_checkpoint"))
@@ -111,16 +117,21 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return clean.unionByName(quarantine)
 
 
+def _exposure(out_dir: str) -> RunningTable:
+    return _sums(_p(out_dir, "exposure"), ["item_id"], ["exposure"])
+
+
+def _ability(out_dir: str) -> RunningTable:
+    return _sums(_p(out_dir, "ability"), an.SESSION_KEYS, ["n_answers", *irt.loglik_names()])
+
+
 def read_exposure(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = spark.read.parquet(_p(out_dir, "exposure_parts"))
-    return parts.groupBy("item_id").agg(F.sum("exposure").cast("long").alias("exposure"))
+    return _exposure(out_dir).current(spark)
 
 
 def read_ability(spark: SparkSession, out_dir: str, sem_method: str = "prior_grid") -> DataFrame:
     names = irt.loglik_names()
-    parts = spark.read.parquet(_p(out_dir, "ability_parts"))
-    sums = parts.groupBy(*an.SESSION_KEYS).agg(
-        F.sum("n_answers").cast("long").alias("n_answers"), *[F.sum(n).alias(n) for n in names])
+    sums = _ability(out_dir).current(spark)
     return irt.with_eap(sums, names, "n_answers", [*an.SESSION_KEYS, "n_answers"], sem_method)
 
 

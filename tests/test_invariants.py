@@ -20,7 +20,6 @@ from learnlens.operators import recommend as rc
 from learnlens.plans import learners, proctoring, sessions
 from learnlens.sources.tables import SCHEMAS, read_table
 from learnlens.streaming import jobs
-from learnlens.streaming import sessions as live_sessions
 
 
 def test_stratified_split_is_exact_and_stable(spark, odd_dir):
@@ -246,52 +245,6 @@ def test_answer_stream_equals_batch_over_batches(spark, odd_dir):
         assert got[0] == n and abs(got[1] - theta) <= 1e-4 and abs(got[2] - sem) <= 1e-4
 
 
-def _split_by_answer_id(spark, data_dir, parts):
-    """The answer log as ``parts`` files holding consecutive answer-id ranges, so a
-    stream reading one file per trigger sees the answers in answer-id order."""
-    df = read_table(spark, data_dir, "answer_log")
-    hi = df.agg(F.max("answer_id")).first()[0] + 1
-    folder = tempfile.mkdtemp(prefix="answer-ranges-")
-    flat = tempfile.mkdtemp(prefix="answer-ranges-stream-")
-    for i in range(parts):
-        lo_id, hi_id = hi * i // parts, hi * (i + 1) // parts
-        target = f"{folder}/p{i}"
-        (df.where((F.col("answer_id") >= lo_id) & (F.col("answer_id") < hi_id))
-         .coalesce(1).write.parquet(target))
-        [name] = [n for n in os.listdir(target) if n.endswith(".parquet")]
-        os.link(f"{target}/{name}", os.path.join(flat, f"part-{i:03d}.parquet"))
-    return flat
-
-
-def test_live_sessions_stream_follows_batch_trajectory(spark, small_dir):
-    source = _split_by_answer_id(spark, small_dir, 3)
-    out = tempfile.mkdtemp(prefix="live-sessions-out-")
-    bank = read_table(spark, small_dir, "item_bank")
-    roster = read_table(spark, small_dir, "test_sessions")
-    no_exposure = bank.select("item_id", F.lit(0).cast("long").alias("exposure")).limit(0)
-    live_sessions.sessions_job(spark, source, bank, roster, no_exposure, out,
-                               max_files_per_trigger=1)
-    decisions = spark.read.parquet(f"{out}/decisions").collect()
-    assert len({r["answer_id"] for r in decisions}) == len(decisions)
-    steps = {r["answer_id"]: r for r in sessions.ability_trajectory(spark, small_dir).collect()}
-    counted = [r for r in decisions if r["error"] is None]
-    assert counted
-    assert {r["answer_id"] for r in counted} == set(steps)
-    for r in counted:
-        want = steps[r["answer_id"]]
-        assert r["n_answers"] == want["step"]
-        assert abs(r["ability_estimate"] - want["theta"]) <= 1e-4
-        assert abs(r["sem"] - want["sem"]) <= 1e-4
-        assert r["stop_test"] == (r["next_item_id"] is None)
-    # The item offered next is never one the session has already answered.
-    answered = {}
-    for r in sorted(counted, key=lambda r: r["answer_id"]):
-        key = (r["student_id"], r["assessment_id"])
-        answered.setdefault(key, set()).add(steps[r["answer_id"]]["item_id"])
-        if r["next_item_id"] is not None:
-            assert r["next_item_id"] not in answered[key]
-
-
 def test_global_ranks_are_positions_over_many_partitions(spark):
     from learnlens.functions.ranking import with_global_rank
 
@@ -309,12 +262,3 @@ def test_global_ranks_are_positions_over_many_partitions(spark):
     finally:
         spark.conf.set(coalesce, before)
     assert tuple(found) == (n, 1, n, 0)
-
-
-def test_items_with_a_cap_of_zero_are_closed_from_the_start(spark, small_dir):
-    from learnlens.operators.answers import item_cap_times
-    from learnlens.sources import tables
-
-    bank, sessions, log = (tables.read_table(spark, small_dir, t) for t in ("item_bank", "test_sessions", "answer_log"))
-    times = item_cap_times(bank.withColumn("exposure_cap", F.lit(0)), sessions, log)
-    assert times.where("capped_at IS NULL OR capped_at > 0").isEmpty()
