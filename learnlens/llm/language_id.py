@@ -84,8 +84,10 @@ def least_cosines(cosines: np.ndarray, nearest: np.ndarray, lengths: np.ndarray,
 
 def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF rows of length one (or zero, for texts without trigrams)."""
-    weighted = np.log1p(counts) * idf
-    return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
+    weighted = np.log1p(counts, dtype=np.float32)
+    weighted *= idf.astype(np.float32)
+    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
+    return weighted
 
 
 def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -147,7 +149,10 @@ def fit_language_model(labelled: DataFrame, key: Column, text: str = "text", lan
     sample = (rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < rate * (1 << 20))
               .select(F.col(lang).alias("lang"), packed(text).alias("counts")).toArrow())
     labels = np.array(sample["lang"].to_pylist(), object)
-    counts = np.array([np.frombuffer(x.as_py(), "<u2") for x in sample["counts"]]).reshape(-1, DIMENSIONS)
+    counts = np.empty((len(labels), DIMENSIONS), "<u2")
+    for i, packed_counts in enumerate(sample["counts"]):
+        counts[i] = np.frombuffer(packed_counts.as_buffer(), "<u2")
+    del sample
     vectors = unit_vectors(counts, idf)
     found = {language: cluster(vectors[labels == language], clusters) for language in sorted(set(labels))}
     centroids = np.concatenate(list(found.values()))
@@ -161,11 +166,16 @@ def fit_language_model(labelled: DataFrame, key: Column, text: str = "text", lan
     cosines = vectors @ centroids.T
     nearest = cosines.argmax(axis=1)
     # Each text is compared with the others of its centroid, as a new text would be.
-    sums = np.array([vectors[nearest == j].sum(axis=0) for j in range(len(centroids))])
-    others = sums[nearest] - vectors
-    size = np.linalg.norm(others, axis=1)
-    usual = (labels == languages[nearest]) & (size > 1e-6)
-    alike = (vectors * others).sum(axis=1)[usual] / size[usual]
+    alike, size = np.zeros(len(vectors)), np.zeros(len(vectors))
+    for j in range(len(centroids)):
+        mine = np.flatnonzero(nearest == j)
+        total_of = vectors[mine].sum(axis=0)
+        for part in np.array_split(mine, len(mine) // 500 + 1):
+            others = total_of - vectors[part]
+            size[part] = np.linalg.norm(others, axis=1)
+            alike[part] = np.einsum("ij,ij->i", vectors[part], others) / np.maximum(size[part], 1e-12)
+    usual = (labels == languages[nearest]) & (size > 1e-3)
+    alike = alike[usual]
     least = least_cosines(alike, nearest[usual], length_classes(counts)[usual], len(centroids), min_cosine)
     return LanguageModel(centroids, languages.tolist(), idf, least)
 
