@@ -171,13 +171,14 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         pairs = cut_lineage(pairs)
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc.*"), "node")
         wanted = broadcast_if_small(cut_lineage(compared))
-        sets = (rows.join(wanted, ["doc_id", "text_hash"]).select("node", shingles("text").alias("set"))
-                .dropDuplicates(["node"]).persist())
+        # Written rather than cached: the sets are larger than the texts. A repeated row gives its node's set twice.
+        written = new_run_dir(spark, "shingle-sets")
+        rows.join(wanted, ["doc_id", "text_hash"]).select("node", shingles("text").alias("set")).write.parquet(written)
+        sets = spark.read.parquet(written)
         side = lambda x: sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         found = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b")
-                            .where(100 * both >= THRESHOLD * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
-        sets.unpersist()
+                            .where(100 * both >= THRESHOLD * (F.size("set_a") + F.size("set_b") - both)).select("a", "b").distinct())
         return found
 
     # Each node with the first one of its cells that it shares most cells with.
