@@ -1,7 +1,7 @@
 """SentencePiece ids of whole texts and back, with a forward pass shared by words with a common beginning.
 
 Words carry the mark that stands for the space before them and are encoded apart,
-as no piece continues over a mark. The distinct new words of a batch are sorted,
+as no piece continues over a mark. So are letters and what follows them, if no piece holds both. The distinct new words of a batch are sorted,
 which is a depth-first walk of their trie: the forward results of a prefix are
 kept while the words below it are handled.
 
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 MARK = "\u2581"
 MARKED_WORD = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Runs of letters and of other characters, for models without pieces that hold both.
+MARKED_RUN = regex.compile(rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^\p{{L}}\p{{M}}{MARK}]+|{MARK}+")
 MAX_MEMO = 1_000_000
 
 
@@ -42,8 +44,10 @@ class Codec:
         self.ids = {p: i for i, p in enumerate(pieces) if not hidden(i)}
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("only models whose pieces stay within a word are supported")
+        self.unit = MARKED_RUN if all(len(MARKED_RUN.findall(p)) == 1 for p in self.ids) else MARKED_WORD
         self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        # Whether each ending of a piece is a piece itself, for finding the pieces that end at a place.
+        self.endings = {p[i:]: p[i:] in self.ids for p in self.ids for i in range(len(p))}
         self.raw = [b"" if hidden(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         for b, i in self.bytes.items():
             self.raw[i] = bytes([b])
@@ -62,23 +66,30 @@ class Codec:
 
     def stay_apart(self, a: str, b: str) -> bool:
         """Whether merging leaves two adjacent pieces as they are."""
-        if (a, b) not in self.apart:
+        known = self.apart.get((a, b))
+        if known is None:
             if len(self.apart) > MAX_MEMO:
                 self.apart.clear()
-            self.apart[a, b] = self.merge(a + b) == [a, b]
-        return self.apart[a, b]
+            known = self.apart[a, b] = self.merge(a + b) == [a, b]
+        return known
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words into the memo, in the order of a walk through their trie."""
         forward: list[tuple[str, int]] = [("", 0)]  # for each prefix its last piece and where that begins
-        before = ""
+        before, endings = "", self.endings
         for word in sorted(words):
             del forward[len(commonprefix((before, word))) + 1:]
             for end in range(len(forward), len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and (not start or self.stay_apart(forward[start][0], piece)):
-                        forward.append((piece, start))
+                start, found = end - 1, []
+                while start >= 0 and (is_piece := endings.get(piece := word[start:end])) is not None:
+                    if is_piece:
+                        found.append((piece, start))
+                    start -= 1
+                if not found or found[0][1] != end - 1:
+                    found.insert(0, (word[end - 1], end - 1))  # a character that only bytes can stand for
+                for step in reversed(found):
+                    if not step[1] or self.stay_apart(forward[step[1]][0], step[0]):
+                        forward.append(step)
                         break
             ids: list[int] = []
             at = len(word)
@@ -93,8 +104,7 @@ class Codec:
         """Ids of whole texts as little-endian 32-bit integers."""
         if len(self.memo) > MAX_MEMO:
             self.memo.clear()
-        marked = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if "  " in t or t[:1] == " " or MARK in t
-                  else [MARK + w for w in t.split(" ")] if t else [] for t in texts]
+        marked = [self.unit.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn({w for words in marked for w in words if w not in self.memo})
         return [b"".join(map(self.memo.__getitem__, words)) for words in marked]
 
