@@ -56,7 +56,11 @@ def near_copies(lines: DataFrame) -> DataFrame:
     variants = summed.select("place", F.explode(F.expr(
         "concat(array(struct(-1 AS gap, size(h) AS n, all AS rest)), "
         "transform(h, (w, i) -> struct(i AS gap, size(h) - 1 AS n, all ^ w AS rest)))")).alias("v")).select("place", "v.*")
-    variants = cut_lineage(variants.withColumn("key", F.xxhash64("n", "rest")).join(broadcast_if_small(shared), "key").drop("key"))
+    # Lines with the same words in another order share variants too, so that the few that are left are told apart by their words in order.
+    ordered = F.expr("xxhash64(IF(gap = -1, words, concat(slice(words, 1, greatest(gap, 0)), slice(words, gap + 2, size(words)))))")
+    variants = cut_lineage(variants.withColumn("key", F.xxhash64("n", "rest")).join(broadcast_if_small(shared), "key")
+                           .select("place", "gap", "n").join(lines.select("place", "words"), "place")
+                           .select("place", "gap", "n", ordered.alias("rest")))
     whole = F.col("gap") == -1
     by_gap = variants.groupBy("n", "rest", "gap").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     by_rest = by_gap.groupBy("n", "rest").agg(
