@@ -7,11 +7,15 @@ reports are filters and aggregates over the scored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.ranking import with_global_rank
-from learnlens.operators.profiling import ID, LABEL
+from learnlens.operators.profiling import FEATURES, ID, LABEL
+from learnlens.session import cut_lineage
 
 RISK_THRESHOLD = 0.40
 MODERATE_UPPER = 0.55
@@ -152,3 +156,23 @@ def cohort_risk(scored: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFra
     return per.select("cohort", "n_learners", "n_at_risk",
                       (F.col("n_at_risk") / F.col("n_learners")).alias("share_at_risk"),
                       "mean_probability")
+
+
+def intervention_report(learners: DataFrame, model) -> DataFrame:
+    """Each learner's probability of completing, tier, place among those at high risk, and alerts.
+
+    ``model`` is a :func:`learnlens.operators.models.completion_pipeline`. Learners without all features have
+    no probability, tier or priority; rows that share an id are copies.
+    """
+    once = learners.dropDuplicates([ID])
+    complete = reduce(lambda a, b: a & b, [F.col(f).isNotNull() & ~F.isnan(F.col(f).cast("double")) for f in FEATURES])
+    scored = model.transform(once).withColumn("probability", F.when(complete, vector_to_array("probability")[1]))
+    p = F.col("probability")
+    tier = F.when(p < RISK_THRESHOLD, "High Risk").when(p <= MODERATE_UPPER, "Moderate Risk").when(p.isNotNull(), "Low Risk")
+    low = lambda c, bound: F.coalesce(F.col(c) < bound, F.lit(False))
+    rows = cut_lineage(scored.select(ID, "cohort", "probability", tier.alias("tier"), low("attendance_percentage", LOW_ATTENDANCE).alias("low_attendance"),
+                                     low("assessment_score", LOW_ASSESSMENT).alias("low_assessment")))
+    high = F.coalesce(F.col("tier") == "High Risk", F.lit(False))
+    ranked = with_global_rank(rows.where(high), ["probability", ID], "priority")
+    return (ranked.unionByName(rows.where(~high).withColumn("priority", F.lit(None).cast("int")))
+            .select(ID, "cohort", "probability", "tier", F.col("priority").cast("long").alias("priority"), "low_attendance", "low_assessment"))

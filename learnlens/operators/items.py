@@ -163,3 +163,19 @@ def test_information(item_bank: DataFrame) -> DataFrame:
     se = F.when(F.col("information") > 0, F.lit(1.0) / F.sqrt("information"))
     return per.select("competency_id", "theta", "n_items", "information",
                       se.alias("standard_error"))
+
+
+def item_fit(item_bank: DataFrame, counted: DataFrame, ability: DataFrame) -> DataFrame:
+    """How well each item's stored parameters explain its counted answers at their sessions' final abilities.
+
+    ``z`` compares the number of right answers with the expected one, in standard deviations. A large positive value
+    hints at a leaked item, a large negative one at a broken or badly calibrated one. Items without answers have null shares.
+    """
+    answers = counted.join(ability.select("student_id", "assessment_id", "theta"), ["student_id", "assessment_id"])
+    right = F.when(F.col("response") == 1, 1.0).otherwise(0.0)
+    fit = (answers.select("item_id", right.alias("_x"), irt.p_correct("theta", "a", "b", "c").alias("_p"))
+           .groupBy("item_id").agg(F.count("*").alias("n_answers"), F.avg("_x").alias("share_correct"), F.avg("_p").alias("expected_share"),
+                                   F.sum(F.col("_x") - F.col("_p")).alias("_over"), F.sum(F.col("_p") * (1 - F.col("_p"))).alias("_var")))
+    return item_bank.select("item_id").join(fit, "item_id", "left").select(
+        "item_id", F.coalesce("n_answers", F.lit(0)).cast("long").alias("n_answers"), "share_correct", "expected_share",
+        F.when(F.col("_var") > 0, F.col("_over") / F.sqrt("_var")).alias("z"))

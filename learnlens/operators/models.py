@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,3 +143,16 @@ def feature_importance(model, spark) -> DataFrame:
 
 def n_test(n: int, share: float = 0.2) -> int:
     return int(math.ceil(share * n))
+
+
+def completion_pipeline(rows: DataFrame):
+    """Scaling and logistic regression fitted on the training rows, as one model that can be saved and applied to raw learners.
+
+    Learners without all six features get a NaN probability.
+    """
+    stats = scaling_stats(rows)
+    scaled = ", ".join(f"({f} - {m!r}) / {s!r} AS _z_{f}" for f, (m, s) in stats.items())
+    scale = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+    gather = VectorAssembler(inputCols=[f"_z_{f}" for f in stats], outputCol=VECTOR, handleInvalid="keep")
+    train = gather.transform(scale.transform(rows.where(F.col("split") == "train"))).withColumn("label", F.col(LABEL).cast("double"))
+    return PipelineModel([scale, gather, fit_logistic_regression(train)])

@@ -9,6 +9,10 @@ higher-order array functions.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,3 +175,42 @@ def integrity_review(scores: DataFrame, summary: DataFrame, verdicts: DataFrame)
         n_frames.alias("n_frames"), n_flagged.alias("n_flagged"),
         F.coalesce("n_signals", F.lit(0)).cast("long").alias("n_signals"),
         F.when(n_frames > 0, n_flagged / n_frames).alias("flagged_share"), "identity_action")
+
+
+#: Share of the pairs right at the threshold that the search for shared faces finds; closer ones are found more surely.
+FACE_RECALL = 0.995
+
+
+def shared_faces(captures: DataFrame, threshold: float = IDENTITY_THRESHOLD, seed: int = 7) -> DataFrame:
+    """Pairs of registrations of different students with a cosine of ``threshold`` or more.
+
+    Each embedding is hashed by the signs of random projections, in as many tables as
+    ``FACE_RECALL`` takes. Only registrations that share a whole hash are compared, exactly. The
+    length of a hash grows with the number of registrations, so that chance matches stay few. Embeddings with a missing or NaN element match nothing.
+    """
+    valid = F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x))
+    faces = captures.where((F.col("source") == "registration") & valid).select("capture_id", "student_id", "embedding")
+    sizes = faces.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    bits = max(8, math.ceil(math.log2(sizes[0] + 1)))
+    agree = 1 - math.acos(threshold) / math.pi
+    tables = math.ceil(math.log(1 - FACE_RECALL) / math.log(1 - agree ** bits))
+    width = sizes[1] or 1
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def hashes(embeddings: pa.Array) -> pa.Array:
+        directions = np.random.default_rng(seed).normal(size=(width, tables * bits))
+        padded = np.zeros((len(embeddings), width))
+        for i, e in enumerate(embeddings.to_pylist()):
+            padded[i, :len(e)] = e  # a shorter one is compared over its own length
+        signs = (padded @ directions > 0).reshape(len(padded), tables, bits)
+        codes = signs @ (1 << np.arange(bits)) * tables + np.arange(tables)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(padded) + 1) * tables, pa.int32()), pa.array(codes.ravel(), pa.int64()))
+
+    keyed = faces.select("capture_id", "student_id", F.explode(hashes("embedding")).alias("hash"))
+    other = keyed.select(F.col("capture_id").alias("other_capture_id"), F.col("student_id").alias("other_student_id"), "hash")
+    pairs = keyed.join(other, "hash").where("capture_id < other_capture_id AND student_id != other_student_id").drop("hash").distinct()
+    score = vectors.cosine(F.col("embedding"), F.col("other_embedding"))
+    return (pairs.join(faces.select("capture_id", "embedding"), "capture_id")
+            .join(faces.select(F.col("capture_id").alias("other_capture_id"), F.col("embedding").alias("other_embedding")), "other_capture_id")
+            .withColumn("_cosine", score).where(F.col("_cosine") >= threshold)
+            .select("capture_id", "other_capture_id", "student_id", "other_student_id", F.round("_cosine", 4).alias("similarity_score")))

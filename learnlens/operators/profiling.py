@@ -8,7 +8,10 @@ of literal structs, so no profile reshuffles the rows per column.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,9 +201,8 @@ def feature_histogram(clean: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 def feature_density(clean: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density per feature and class on an even grid over the class's range.
 
-    Each learner contributes to the ``points`` grid values of its own
-    (feature, class); the sums are partial aggregates, so the shuffle carries
-    at most one row per grid point per task.
+    Each task sums the kernels of its learners over whole grids, so the shuffle carries
+    at most one row per grid point per task, and no row is made for a learner's part in a point.
     """
     long = _long_features(clean)
     stats = long.groupBy("feature", LABEL).agg(
@@ -213,16 +215,25 @@ def feature_density(clean: DataFrame, points: int = DENSITY_POINTS) -> DataFrame
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
                         "lo", "_step")
     grid = grid.withColumn("x", F.col("lo") + F.col("j") * F.col("_step"))
-    # ``stats`` has one row per feature and class (six features, two labels), so
-    # broadcasting it is bounded; each learner row then expands to the grid
-    # locally and the kernel sums are partial aggregates.
-    per_row = (long.join(F.broadcast(stats.select("feature", LABEL, "h", "lo", "_step")),
-                         ["feature", LABEL])
-               .select("feature", LABEL, "value", "h", "lo", "_step",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")))
-    x = F.col("lo") + F.col("j") * F.col("_step")
-    kernel = F.exp(-F.pow((x - F.col("value")) / F.col("h"), 2) / 2.0)
-    sums = per_row.groupBy("feature", LABEL, "j").agg(F.sum(kernel).alias("_k"))
+    # One row per feature and class (six features, two labels), so that broadcasting them is bounded.
+    rows = long.join(F.broadcast(stats.where("h > 0").select("feature", LABEL, "h", "lo", "_step")), ["feature", LABEL])
+
+    def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(["feature", LABEL, "h", "lo", "_step"]).aggregate([("value", "list")])
+            for g in groups.to_pylist():
+                x = g["lo"] + np.arange(points) * g["_step"]
+                z = (x[:, None] - np.array(g["value_list"])) / g["h"]
+                key = g["feature"], g[LABEL]
+                found[key] = found.get(key, 0.0) + np.exp(-z * z / 2.0).sum(axis=1)
+        for (feature, label), sums in found.items():
+            yield pa.RecordBatch.from_pydict({"feature": [feature] * points, LABEL: pa.array([label] * points, pa.int32()),
+                                              "j": pa.array(range(points), pa.int32()), "_k": sums})
+
+    parts = rows.select("feature", F.col(LABEL).cast("int").alias(LABEL), "h", "lo", "_step", "value").mapInArrow(
+        kernel_sums, f"feature string, {LABEL} int, j int, _k double")
+    sums = parts.groupBy("feature", LABEL, "j").agg(F.sum("_k").alias("_k"))
     out = grid.join(sums, ["feature", LABEL, "j"], "left")
     valid = F.col("s").isNotNull() & (F.col("s") > 0)
     dens = F.col("_k") / (F.lit(math.sqrt(2 * math.pi)) * F.col("h") * F.col("n"))

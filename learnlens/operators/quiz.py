@@ -68,3 +68,15 @@ def quiz_question_stats(graded: DataFrame) -> DataFrame:
                   [F.count_if(letter == lv).alias(f"n_{lv.lower()}") for lv in "ABCD"])
     return out.select("question_id", "n_answered", "n_correct", "accuracy",
                       "n_a", "n_b", "n_c", "n_d")
+
+
+def revision_list(questions: DataFrame, graded: DataFrame) -> DataFrame:
+    """The questions that each learner last answered wrongly, with what is needed to study them."""
+    wrong = F.col("result") == "Wrong"
+    last = graded.groupBy("student_id", "question_id").agg(
+        F.max_by(F.struct("result", "selected_answer"), "submission_id").alias("_last"),
+        F.count("*").alias("n_attempts"), F.count_if(wrong).alias("n_wrong")).where("_last.result = 'Wrong'")
+    # Texts are looked up once for each row that is left, instead of being shuffled with every attempt.
+    return last.join(questions, "question_id").select(
+        "student_id", "question_id", "topic", "difficulty", "question", "_last.selected_answer", "correct_answer", "explanation", "formula",
+        "n_attempts", "n_wrong")

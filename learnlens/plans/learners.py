@@ -7,12 +7,14 @@ jobs that also write their profiles, tables and models.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.operators import evaluation as ev
 from learnlens.operators import models as md
 from learnlens.operators import profiling as pf
+from learnlens.session import new_run_dir, path_exists
 from learnlens.sources import files
 from learnlens.sources.tables import read_table
 
@@ -228,6 +230,31 @@ def run_completion_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     return metrics
 
 
+def intervention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier, priority and alerts of every learner, from a model trained on this table."""
+    return run_intervention_report(spark, data_dir, new_run_dir(spark, "interventions"))
+
+
+def run_intervention_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Whole at-risk job: writes the report and the share at high risk per cohort.
+
+    The first run trains the model and saves it with its scaling under ``out_dir``/model; later runs score
+    with the saved one, so that new learners can be rated as soon as they turn up.
+    """
+    out = out_dir.rstrip("/")
+    if not path_exists(spark, f"{out}/model"):
+        rows = _split_rows(spark, data_dir)
+        md.completion_pipeline(rows).save(f"{out}/model")
+        rows.unpersist()
+    report = ev.intervention_report(_raw(spark, data_dir), PipelineModel.load(f"{out}/model"))
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    at_risk = F.count_if(F.col("tier") == "High Risk")
+    (report.groupBy("cohort").agg(at_risk.alias("n_high_risk"), (at_risk / F.count("*")).alias("share_high_risk"))
+     .write.mode("overwrite").parquet(f"{out}/cohorts"))
+    return report
+
+
 # ------------------------------------------------------------ stand-in scores
 
 

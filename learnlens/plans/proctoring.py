@@ -241,3 +241,40 @@ SELECT p.session_id, split_part(p.session_id, '::', 1) AS student_id,
        p.session_id IN (SELECT session_id FROM test_sessions) AS known_session,
        n_frames, n_clean, n_flagged, n_signals, n_high, n_medium, n_low, a.identity_action
 FROM per p LEFT JOIN act a ON a.student_id = split_part(p.session_id, '::', 1)"""
+
+
+def quiz_revision_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study sheet of each learner: the questions last answered wrongly."""
+    questions = read_table(spark, data_dir, "quiz_questions")
+    return qz.revision_list(questions, qz.grade_submissions(questions, read_table(spark, data_dir, "quiz_submissions")))
+
+
+QUIZ_REVISION_LIST_SQL = "WITH gr AS (" + GRADE_QUIZ_SUBMISSIONS_SQL + """),
+r AS (
+  SELECT *, count(*) OVER p AS n_attempts, count_if(result = 'Wrong') OVER p AS n_wrong,
+         row_number() OVER (PARTITION BY student_id, question_id ORDER BY submission_id DESC) AS k
+  FROM gr WINDOW p AS (PARTITION BY student_id, question_id)
+)
+SELECT student_id, question_id, topic, difficulty, question, selected_answer, correct_answer, explanation, formula,
+       n_attempts::BIGINT AS n_attempts, n_wrong::BIGINT AS n_wrong
+FROM r WHERE k = 1 AND result = 'Wrong'"""
+
+
+def shared_face_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faces that are registered under more than one student id."""
+    return pr.shared_faces(read_table(spark, data_dir, "face_captures"))
+
+
+SHARED_FACE_REGISTRATIONS_SQL = """
+WITH reg AS (
+  SELECT capture_id, student_id, embedding AS e, sqrt(list_sum(list_transform(embedding, lambda x: x * x))) AS n
+  FROM face_captures
+  WHERE source = 'registration' AND embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0
+),
+p AS (
+  SELECT a.capture_id, b.capture_id AS other_capture_id, a.student_id, b.student_id AS other_student_id,
+         CASE WHEN a.n = 0 OR b.n = 0 THEN 0 ELSE
+           list_dot_product(a.e[:least(len(a.e), len(b.e))], b.e[:least(len(a.e), len(b.e))]) / (a.n * b.n) END AS c
+  FROM reg a JOIN reg b ON a.capture_id < b.capture_id AND a.student_id != b.student_id
+)
+SELECT capture_id, other_capture_id, student_id, other_student_id, round(c, 4) AS similarity_score FROM p WHERE c >= 0.85"""

@@ -56,3 +56,20 @@ ranked AS (
 SELECT student_index, (r - 1)::INTEGER AS rank, other_index, skill,
        round(100 * cosine, 2) AS confidence
 FROM ranked WHERE r BETWEEN 2 AND 4"""
+
+
+def learner_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine of each requested pair of learners; repeated requests give one row."""
+    requests = read_table(spark, data_dir, "similarity_requests").select("student_index", "other_index").distinct()
+    return rc.learner_similarity(read_table(spark, data_dir, "skill_profiles"), requests)
+
+
+_NORM = "sqrt({0}.python*{0}.python + {0}.ml*{0}.ml + {0}.dl*{0}.dl + {0}.score*{0}.score + {0}.time_spent*{0}.time_spent)"
+
+LEARNER_SIMILARITY_PAIRS_SQL = "WITH " + _KEPT + f""",
+r AS (SELECT DISTINCT student_index, other_index FROM similarity_requests)
+SELECT r.student_index, r.other_index,
+       CASE WHEN {_NORM.format('a')} = 0 OR {_NORM.format('b')} = 0 THEN 0.0 ELSE
+         (a.python*b.python + a.ml*b.ml + a.dl*b.dl + a.score*b.score + a.time_spent*b.time_spent)
+         / ({_NORM.format('a')} * {_NORM.format('b')}) END AS cosine
+FROM r JOIN kept a ON a.student_index = r.student_index JOIN kept b ON b.student_index = r.other_index"""

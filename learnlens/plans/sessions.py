@@ -312,3 +312,21 @@ FROM st JOIN rows_per USING (answer_id) GROUP BY ALL"""
 SESSION_SCORE_REPORT_SQL = FINAL_SCORES_SQL.replace(
     "JOIN item_bank i ON i.item_id = an.item_id", "JOIN calibrated i ON i.item_id = an.item_id"
 ).replace("WITH ", "WITH " + CALIBRATED_BANK_CTE + ",", 1)
+
+
+def item_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each item's stored parameters against the live answers to find leaked, broken or badly calibrated items."""
+    items, roster, log = _inputs(spark, data_dir)
+    counted = an.counted_answers(items, roster, log, by_session=False)
+    return it.item_fit(items, counted, ab.estimate_ability(items, roster, log))
+
+
+ITEM_FIT_REPORT_SQL = f"WITH {S.DISTINCT_ANSWERS},{S.GRID}," + S.ability_cte() + f""",
+x AS (
+  SELECT c.item_id, CASE WHEN c.response = 1 THEN 1.0::DOUBLE ELSE 0.0 END AS x, {S.p3pl('s.theta', 'c.a', 'c.b', 'c.c')} AS p
+  FROM counted c JOIN ability s USING (student_id, assessment_id)
+),
+f AS (SELECT item_id, count(*) AS n, avg(x) AS share, avg(p) AS expected, sum(x - p) AS over, sum(p * (1 - p)) AS v FROM x GROUP BY item_id)
+SELECT i.item_id, coalesce(n, 0)::BIGINT AS n_answers, share AS share_correct, expected AS expected_share,
+       CASE WHEN v > 0 THEN over / sqrt(v) END AS z
+FROM item_bank i LEFT JOIN f USING (item_id)"""

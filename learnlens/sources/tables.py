@@ -115,6 +115,11 @@ QUIZ_SUBMISSIONS = T.StructType([
     T.StructField("submitted_at", T.TimestampType()),
 ])
 
+SIMILARITY_REQUESTS = T.StructType([
+    T.StructField("student_index", T.LongType()),
+    T.StructField("other_index", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "item_bank": ITEM_BANK,
     "calib_responses": CALIB_RESPONSES,
@@ -124,6 +129,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "face_captures": FACE_CAPTURES,
     "learner_records": LEARNER_RECORDS,
     "skill_profiles": SKILL_PROFILES,
+    "similarity_requests": SIMILARITY_REQUESTS,
     "quiz_questions": QUIZ_QUESTIONS,
     "quiz_submissions": QUIZ_SUBMISSIONS,
 }

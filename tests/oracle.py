@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["item_bank", "calib_responses", "test_sessions", "answer_log", "proctor_frames",
           "face_captures", "learner_records", "skill_profiles", "quiz_questions",
-          "quiz_submissions"]
+          "quiz_submissions", "similarity_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

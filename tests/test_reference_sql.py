@@ -37,6 +37,10 @@ KEYS = {
     "proctoring_report": ["session_id"],
     "grade_quiz_submissions": ["submission_id"],
     "recommend_skills": ["student_index", "rank"],
+    "learner_similarity_pairs": ["student_index", "other_index"],
+    "quiz_revision_list": ["student_id", "question_id"],
+    "shared_face_registrations": ["capture_id", "other_capture_id"],
+    "item_fit_report": ["item_id"],
 }
 
 # The quadratic reference SQL of these is only run on the smallest folder.
