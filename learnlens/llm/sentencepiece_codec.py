@@ -26,8 +26,8 @@ MARK = "\u2581"
 MARKED_WORD = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Runs of letters and of other characters, for models without pieces that hold both.
 MARKED_RUN = regex.compile(rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^\p{{L}}\p{{M}}{MARK}]+|{MARK}+")
-#: Words, and pairs of pieces, that a worker remembers (some 50 MB each).
-MAX_MEMO = 250_000
+#: Words, and pairs of pieces, that a worker remembers (some 100 MB each).
+MAX_MEMO = 600_000
 
 
 class Codec:
