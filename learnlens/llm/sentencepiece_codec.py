@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlens.llm.joins import with_computed
+
 MARK = "\u2581"
 MARKED_WORD = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Runs of letters and of other characters, for models without pieces that hold both.
@@ -142,7 +144,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", name: st
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(out), "<i4")),
                                         mask=texts.is_null())
 
-    return docs.withColumn(name, encode(F.col(text)))
+    return with_computed(docs.drop(name), name, encode(F.col(text)))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids", name: str = "decoded") -> DataFrame:
