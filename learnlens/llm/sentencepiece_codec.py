@@ -28,8 +28,8 @@ MARK = "\u2581"
 MARKED_WORD = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Runs of letters and of other characters, for models without pieces that hold both.
 MARKED_RUN = regex.compile(rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^\p{{L}}\p{{M}}{MARK}]+|{MARK}+")
-#: Words, and pairs of pieces, that a worker remembers (some 100 MB each).
-MAX_MEMO = 600_000
+#: Words, and pairs of pieces, that a worker remembers (some 50 to 80 MB each).
+MAX_MEMO = 300_000
 
 
 class Codec:
@@ -49,8 +49,9 @@ class Codec:
             raise ValueError("only models whose pieces stay within a word are supported")
         self.unit = MARKED_RUN if all(len(MARKED_RUN.findall(p)) == 1 for p in self.ids) else MARKED_WORD
         self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
-        # Whether each ending of a piece is a piece itself, for finding the pieces that end at a place.
-        self.endings = {p[i:]: p[i:] in self.ids for p in self.ids for i in range(len(p))}
+        # Every ending of a piece, with the piece that it is or "", for finding the pieces that end at a place.
+        whole = {p: p for p in self.ids}
+        self.endings = {p[i:]: whole.get(p[i:], "") for p in self.ids for i in range(len(p))}
         self.raw = [b"" if hidden(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         for b, i in self.bytes.items():
             self.raw[i] = bytes([b])
@@ -59,41 +60,47 @@ class Codec:
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short string, by merging the best-scored pair until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) != -np.inf:
+            at = pairs.index(best)  # the first of equals
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], -np.inf)
         return parts
 
     def stay_apart(self, a: str, b: str) -> bool:
         """Whether merging leaves two adjacent pieces as they are."""
-        known = self.apart.get((a, b))
-        if known is None:
-            if len(self.apart) > MAX_MEMO:
-                self.apart.clear()
-            known = self.apart[a, b] = self.merge(a + b) == [a, b]
+        if len(self.apart) > MAX_MEMO:
+            self.apart.clear()
+        known = self.apart[a, b] = self.merge(a + b) == [a, b]
         return known
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words into the memo, in the order of a walk through their trie."""
         forward: list[tuple[str, int]] = [("", 0)]  # for each prefix its last piece and where that begins
-        before, endings = "", self.endings
+        before, endings, apart = "", self.endings, self.apart.get
         for word in sorted(words):
             del forward[len(commonprefix((before, word))) + 1:]
             for end in range(len(forward), len(word) + 1):
                 start, found = end - 1, []
-                while start >= 0 and (is_piece := endings.get(piece := word[start:end])) is not None:
-                    if is_piece:
+                while start >= 0 and (piece := endings.get(word[start:end])) is not None:
+                    if piece:
                         found.append((piece, start))
                     start -= 1
                 if not found or found[0][1] != end - 1:
                     found.insert(0, (word[end - 1], end - 1))  # a character that only bytes can stand for
                 for step in reversed(found):
-                    if not step[1] or self.stay_apart(forward[step[1]][0], step[0]):
-                        forward.append(step)
-                        break
+                    if step[1]:
+                        last = forward[step[1]][0]
+                        known = apart((last, step[0]))
+                        if not (self.stay_apart(last, step[0]) if known is None else known):
+                            continue
+                    forward.append(step)
+                    break
             ids: list[int] = []
             at = len(word)
             while at:
