@@ -22,6 +22,7 @@ ID = "student_id"
 NUMERIC = [ID, *FEATURES, LABEL]
 HIST_BINS = 30
 DENSITY_POINTS = 200
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _missing(col: str, dtype: str) -> F.Column:
@@ -58,29 +59,63 @@ def table_shape(learners: DataFrame) -> DataFrame:
             .select(F.inline(F.array(*fields)), "n_rows", F.lit(n_cols).alias("n_columns")))
 
 
-def _profile_struct(col: str, quartiles: F.Column) -> F.Column:
-    x = F.col(col).cast("double")
-    return F.struct(
-        F.lit(col).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-        quartiles.getItem(0).alias("q25"), quartiles.getItem(1).alias("q50"),
-        quartiles.getItem(2).alias("q75"), F.max(x).alias("max"))
+def _profiles(learners: DataFrame, quantiles: list[float], accuracy: int) -> DataFrame:
+    """Statistics of each numeric column in one pass, with quantiles from a mergeable sketch."""
+    cells = []
+    for name in NUMERIC:
+        x = F.col(name).cast("double")
+        cells.append(F.struct(
+            F.lit(name).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), F.percentile_approx(x, F.array(*map(F.lit, quantiles)), accuracy).alias("_near"), F.max(x).alias("max")))
+    return learners.agg(F.array(*cells).alias("_p")).select(F.inline("_p"))
+
 
+def describe_columns(learners: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
-def describe_columns(learners: DataFrame) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
-    profiles = [_profile_struct(c, F.percentile(F.col(c).cast("double"),
-                                                F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
-                for c in NUMERIC]
-    return learners.agg(F.array(*profiles).alias("_p")).select(F.inline("_p"))
+    Quartiles are exact. A sketch gives a narrow interval around each of them; only values inside
+    these are counted one by one, and all values between two intervals as one group. So a
+    task orders at most some thousandths of a column's distinct values, however long the table.
+    A column without values has a count of 0 and nulls.
+    """
+    slack = 5 / accuracy  # the sketch errs by 1 / accuracy
+    stats = _profiles(learners, [q + side for side in (-slack, slack) for q in QUARTILES], accuracy)
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in NUMERIC]
+    # One row for each column name, so that broadcasting them is bounded.
+    values = (learners.select(F.inline(F.array(*cells))).where("x IS NOT NULL")
+              .join(F.broadcast(stats.select("column_name", "_near")), "column_name")
+              .withColumn("_begun", F.expr(f"size(filter(slice(_near, 1, {len(QUARTILES)}), b -> b <= x))"))
+              .withColumn("_ended", F.expr(f"size(filter(slice(_near, {len(QUARTILES) + 1}, {len(QUARTILES)}), b -> b < x))")))
+    groups = (values.groupBy("column_name", "_begun", "_ended", F.when(F.col("_begun") > F.col("_ended"), F.col("x")).alias("_single"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("x").alias("_low"), F.max("x").alias("_high")))
+    end = F.sum("_n").over(Window.partitionBy("column_name").orderBy("_low"))
+    total = F.sum("_n").over(Window.partitionBy("column_name"))
+    placed = groups.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("_n")).withColumn("_total", total)
+
+    def value_at(place: F.Column) -> F.Column:
+        """The value at a 0-based place: a single value, or the first or last of a group."""
+        known = (F.when(place == F.col("_start"), F.col("_low")).when(place == F.col("_end") - 1, F.col("_high"))
+                 .when(F.col("_low") == F.col("_high"), F.col("_low"))
+                 .otherwise(F.raise_error(F.lit("a quartile lies outside the interval of its sketch")).cast("double")))
+        return F.max(F.when((place >= F.col("_start")) & (place < F.col("_end")), known))
+
+    found = []
+    for i, q in enumerate(QUARTILES):
+        at = (F.col("_total") - 1) * F.lit(q)
+        found += [value_at(F.floor(at)).alias(f"_a{i}"), value_at(F.ceil(at)).alias(f"_b{i}")]
+    ranked = placed.groupBy("column_name").agg(*found)
+    quartiles = []
+    for i, (name, q) in enumerate(zip(("q25", "q50", "q75"), QUARTILES)):
+        at, a, b = (F.col("count") - 1) * F.lit(q), F.col(f"_a{i}"), F.col(f"_b{i}")
+        quartiles.append(F.when(a == b, a).otherwise((F.ceil(at) - at) * a + (at - F.floor(at)) * b).alias(name))
+    return (stats.join(F.broadcast(ranked), "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", *quartiles, "max"))
 
 
 def approx_describe_columns(learners: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """As :func:`describe_columns` with quartiles from a mergeable quantile sketch."""
-    profiles = [_profile_struct(c, F.percentile_approx(
-        F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy))
-        for c in NUMERIC]
-    return learners.agg(F.array(*profiles).alias("_p")).select(F.inline("_p"))
+    """As :func:`describe_columns` in a single pass, with quartiles from a sketch."""
+    near = [F.col("_near")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+    return _profiles(learners, list(QUARTILES), accuracy).select("column_name", "count", "mean", "std", "min", *near, "max")
 
 
 def null_counts(learners: DataFrame) -> DataFrame:
