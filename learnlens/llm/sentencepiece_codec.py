@@ -118,6 +118,11 @@ class Codec:
         self.learn({w for words in marked for w in words if w not in self.memo})
         return [b"".join(map(self.memo.__getitem__, words)) for words in marked]
 
+    def forget(self) -> None:
+        """Let go of all words and pairs, so that a waiting worker holds little memory."""
+        self.memo, self.apart = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a run of ids, without the space that encoding puts first."""
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
@@ -147,6 +152,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", name: st
         codec, out = _codec(model.value), []
         for at in range(0, len(texts), 256):  # words are shared by the texts of a block; only its ids are held as such
             out += codec.encode([t or "" for t in texts[at:at + 256].to_pylist()])
+        codec.forget()
         bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in out])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(out), "<i4")),
                                         mask=texts.is_null())
