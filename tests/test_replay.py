@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,32 @@ def test_running_tables_stay_bounded(spark):
         assert {r["k"]: r["n"] for r in table.current(spark).collect()} == expected
     assert len(os.listdir(path)) == 5
     assert sum(spark.read.parquet(f"{path}/{x}").count() for x in os.listdir(path)) <= 5 * 4
+
+
+def _pool(n: int) -> dict:
+    pick = np.random.default_rng(3)
+    return rp._pool_arrays([{"item_id": f"i{k}", "bloom_level": pick.choice(["Apply", "Create", "Analyze"]), "a": round(pick.uniform(0.5, 2), 1),
+                             "b": round(pick.normal(), 1), "c": 0.25, "exposure_cap": 20, "used": int(pick.integers(3)),
+                             "uses": sorted(pick.choice(2000, pick.integers(21), replace=False).tolist())} for k in range(n)])
+
+
+def _steps(n: int) -> pa.RecordBatch:
+    """Answers made up for the test."""
+    pick = np.random.default_rng(4)
+    items = [None if i % 50 == 0 else [f"i{k}" for k in pick.integers(0, 400, i % 30)] for i in range(n)]
+    return pa.RecordBatch.from_pydict({"answer_id": list(range(n)), "theta": pick.integers(-3, 4, n) / 2.0, "n": [i % 30 for i in range(n)],
+                                       "items": items, "levels": [None if x is None else ["Apply"] * len(x) for x in items]})
+
+
+@pytest.mark.parametrize("balance", [None, ad.bloom_and_exposure])
+def test_most_informative_items_decide_as_all_would(monkeypatch, balance):
+    pool, steps = _pool(400), _steps(2000)
+    scored = []
+    information = rp.information
+    monkeypatch.setattr(rp, "information", lambda theta, *item: scored.append(np.broadcast(theta, item[0]).size) or information(theta, *item))
+    monkeypatch.setattr(rp, "WIDTHS", (400,))
+    every = rp._best(steps, pool, balance).tolist()
+    monkeypatch.setattr(rp, "WIDTHS", (5, 30, 400))
+    scored.clear()
+    assert rp._best(steps, pool, balance).tolist() == every
+    assert sum(scored) <= 3 * 7 * 400  # items are ranked once for equal abilities, not for each answer
