@@ -124,3 +124,8 @@ def test_most_informative_items_decide_as_all_would(monkeypatch, balance):
     scored.clear()
     assert rp._best(steps, pool, balance).tolist() == every
     assert sum(scored) <= 3 * 7 * 400  # items are ranked once for equal abilities, not for each answer
+
+
+def test_stops_are_found_once_for_all_uses_of_the_shortened_log(tables):
+    plan = ad.until_stop(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan  # else each reader of the log would walk all sessions again
