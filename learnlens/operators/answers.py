@@ -19,6 +19,8 @@ SESSION_KEYS = ["student_id", "assessment_id"]
 COUNTING_COLUMNS = ["answer_id", "student_id", "assessment_id", "item_id", "response"]
 # Answer ids per block for item-keyed running counts (splits hot items).
 ANSWER_BLOCK = 1 << 16
+# Answers that one task holds at most (some hundred MB of sorted or hashed rows).
+ANSWERS_PER_TASK = 500_000
 
 STATUS_OK = "ok"
 STATUS_UNKNOWN_SESSION = "unknown_session"
@@ -35,6 +37,17 @@ def session_keys(test_sessions: DataFrame) -> DataFrame:
     return test_sessions.select(*SESSION_KEYS).distinct()
 
 
+def dealt_answers(answers: DataFrame, n_answers: int, *keys: str) -> DataFrame:
+    """Partition rows by ``keys``, into more partitions the more answers the log has.
+
+    Small logs keep the session's number of partitions, which adaptive execution may merge.
+    """
+    parts = -(-n_answers // ANSWERS_PER_TASK)
+    if parts <= int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return answers.repartition(*keys)
+    return answers.repartition(parts, *keys)
+
+
 def distinct_answers(answer_log: DataFrame, by_session: bool = True,
                      columns: list[str] | None = None) -> DataFrame:
     """Each answer once.
@@ -48,10 +61,12 @@ def distinct_answers(answer_log: DataFrame, by_session: bool = True,
     aggregates on partial aggregation.
     """
     # Copies are whole-row identical, so a distinct over the row is the dedup by
-    # answer_id; it plans as a hash aggregate keyed by the row.
+    # answer_id; it plans as a hash aggregate keyed by the row. It comes after the shuffle
+    # only: hardly any row repeats, so a task would hash all rows of its file split for nothing.
+    n_answers = answer_log.count()
     if by_session:
-        return answer_log.repartition(*SESSION_KEYS).distinct()
-    return answer_log.select(*(columns or COUNTING_COLUMNS)).distinct()
+        return dealt_answers(answer_log, n_answers, *SESSION_KEYS).distinct()
+    return dealt_answers(answer_log.select(*(columns or COUNTING_COLUMNS)), n_answers, "answer_id").distinct()
 
 
 def item_params(item_bank: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlens.operators import adaptive as ad
+from learnlens.operators import answers as an
 from learnlens.operators import replay as rp
 from learnlens.sources.tables import read_table
 from learnlens.streaming.incremental import RunningTable
@@ -129,3 +130,12 @@ def test_most_informative_items_decide_as_all_would(monkeypatch, balance):
 def test_stops_are_found_once_for_all_uses_of_the_shortened_log(tables):
     plan = ad.until_stop(*tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" not in plan  # else each reader of the log would walk all sessions again
+
+
+def test_larger_logs_are_deduplicated_by_more_tasks(spark, small_dir, monkeypatch):
+    log = read_table(spark, small_dir, "answer_log")
+    monkeypatch.setattr(an, "ANSWERS_PER_TASK", 100)
+    for by_session in (True, False):
+        found = an.distinct_answers(log, by_session)
+        assert found.rdd.getNumPartitions() == -(-log.count() // 100)
+        assert found.count() == log.select("answer_id").distinct().count()
