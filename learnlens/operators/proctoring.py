@@ -179,13 +179,16 @@ def integrity_review(scores: DataFrame, summary: DataFrame, verdicts: DataFrame)
 
 #: Share of the pairs right at the threshold that the search for shared faces finds; closer ones are found more surely.
 FACE_RECALL = 0.995
+#: Signs by which registrations that share a hash are compared first.
+SKETCH_BITS = 256
 
 
 def shared_faces(captures: DataFrame, threshold: float = IDENTITY_THRESHOLD, seed: int = 7) -> DataFrame:
     """Pairs of registrations of different students with a cosine of ``threshold`` or more.
 
     Each embedding is hashed by the signs of random projections, in as many tables as
-    ``FACE_RECALL`` takes. Only registrations that share a whole hash are compared, exactly. The
+    ``FACE_RECALL`` takes. Only registrations that share a whole hash are compared: first by further signs, which
+    sorts out chance matches before embeddings are moved, and then exactly. The
     length of a hash grows with the number of registrations, so that chance matches stay few. Embeddings with a missing or NaN element match nothing.
     """
     valid = F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x))
@@ -206,9 +209,25 @@ def shared_faces(captures: DataFrame, threshold: float = IDENTITY_THRESHOLD, see
         codes = signs @ (1 << np.arange(bits)) * tables + np.arange(tables)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(padded) + 1) * tables, pa.int32()), pa.array(codes.ravel(), pa.int64()))
 
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def sketches(embeddings: pa.Array) -> pa.Array:
+        directions = np.random.default_rng(seed + 1).normal(size=(width, SKETCH_BITS))
+        padded = np.zeros((len(embeddings), width))
+        for i, e in enumerate(embeddings.to_pylist()):
+            padded[i, :len(e)] = e
+        words = np.packbits(padded @ directions > 0, axis=1).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(padded) + 1) * words.shape[1], pa.int32()), pa.array(words.ravel(), pa.int64()))
+
     keyed = faces.select("capture_id", "student_id", F.explode(hashes("embedding")).alias("hash"))
     other = keyed.select(F.col("capture_id").alias("other_capture_id"), F.col("student_id").alias("other_student_id"), "hash")
     pairs = keyed.join(other, "hash").where("capture_id < other_capture_id AND student_id != other_student_id").drop("hash").distinct()
+    sketched = faces.select("capture_id", sketches("embedding").alias("_sketch"))
+    unlike = sum(F.bit_count(F.col("_sketch")[i].bitwiseXOR(F.col("_other_sketch")[i])) for i in range(SKETCH_BITS // 64))
+    # The signs that differ between faces at the threshold, and eight standard deviations more.
+    most = SKETCH_BITS * (1 - agree) + 8 * math.sqrt(SKETCH_BITS * agree * (1 - agree))
+    pairs = (pairs.join(sketched, "capture_id")
+             .join(sketched.select(F.col("capture_id").alias("other_capture_id"), F.col("_sketch").alias("_other_sketch")), "other_capture_id")
+             .where(unlike <= most).drop("_sketch", "_other_sketch"))
     score = vectors.cosine(F.col("embedding"), F.col("other_embedding"))
     return (pairs.join(faces.select("capture_id", "embedding"), "capture_id")
             .join(faces.select(F.col("capture_id").alias("other_capture_id"), F.col("embedding").alias("other_embedding")), "other_capture_id")

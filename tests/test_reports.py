@@ -68,3 +68,10 @@ def test_shared_faces_are_found_near_the_threshold(spark):
     found = {(r[0], r[1]): r[4] for r in shared_faces(spark.createDataFrame(rows, "capture_id long, student_id string, source string, embedding array<double>")).collect()}
     wanted = {(i, i + 400) for i in range(400)} | {(400, 903)}
     assert set(found) <= wanted and len(found) >= 0.98 * len(wanted) and set(found.values()) == {0.86}
+
+
+def test_embeddings_are_moved_only_for_faces_with_like_signs(spark):
+    faces = spark.createDataFrame([(i, f"s{i}", "registration", [1.0, float(i)]) for i in range(4)],
+                                  "capture_id long, student_id string, source string, embedding array<double>")
+    plan = shared_faces(faces)._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_count" in plan  # of the signs in which two faces differ
