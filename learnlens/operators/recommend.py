@@ -8,20 +8,20 @@ compares all pairs of learners:
   group can enter any top four. Vectors are deduplicated first, keeping those
   four members, and each distinct vector is ranked once.
 * Unit vectors are bucketed into a 5-D grid of cell size h. A vector is
-  compared only with vectors in its own and the 3^5 - 1 neighbouring cells,
-  which hold every vector within distance h of it. If its fourth-best cosine
-  exceeds 1 - h^2/2 (the largest cosine any vector outside that neighbourhood
-  can have), its top four is final; otherwise it moves on to a grid with
-  larger cells. The last grid is coarse enough that every neighbourhood is the
-  whole sphere, so every vector is resolved exactly.
+  compared only with vectors in its own cell and the nearer neighbour in each
+  dimension, 2^5 cells that hold every vector within distance r = h/2 of it. If
+  its fourth-best cosine exceeds 1 - r^2/2 (the largest cosine any vector
+  further away can have), its top four is final; otherwise it moves on to a grid
+  with larger cells. The last grid compares what is left with every vector, so
+  every vector is resolved exactly.
+* Vectors sent to several cells are many more than the optimizer estimates, so
+  the joins name their method and never send a side to all tasks.
 * All-zero vectors have cosine 0 with everyone, themselves included; only the
   four with the smallest indices can ever be ranked, so they are a fixed list.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,16 +29,17 @@ from learnlens.session import cut_lineage
 
 SKILLS = ["python", "ml", "dl", "score", "time_spent"]
 ID = "student_index"
-# Cell size that makes every neighbourhood the whole sphere (unit vectors).
+# Cell size from which on a vector is compared with all others.
 GLOBAL_CELL = 3.0
 # The first grid's cells hold about this many vectors' worth of neighbours.
 TARGET_NEIGHBOURS = 8
 FIRST_CELL_SCALE = 0.12
-LADDER = 2.7
+LADDER = 2.0
 TOP = 4
 ROUND_DIGITS = 12
 MARGIN = 1e-9
-_OFFSETS = list(itertools.product((-1, 0, 1), repeat=len(SKILLS)))
+# An approximate search accepts neighbours up to this many times the distance that its cells cover.
+APPROX_REACH = 1.5
 OUTPUT = ["student_index", "rank", "other_index", "skill", "confidence"]
 
 
@@ -68,17 +69,19 @@ def learner_similarity(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.select("student_index", "other_index", _cosine("a_", "b_").alias("cosine"))
 
 
+def _with_units(vectors: DataFrame) -> DataFrame:
+    return vectors.select("*", *[(F.col(s) / _norm()).alias(f"u_{s}") for s in SKILLS])
+
+
 def _groups(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct non-zero vectors (with unit vectors) and up to four members of each."""
+    """Distinct non-zero vectors (with unit vectors and the smallest index) and up to four members of each."""
     nonzero = kept.where(_norm() > 0)
     # Four smallest indices per identical vector; row_number <= 4 is planned as
     # a group limit per task before the shuffle, so a huge group sends 4 rows.
     members = (nonzero.withColumn("_r", F.row_number().over(
         Window.partitionBy(*SKILLS).orderBy(ID))).where(F.col("_r") <= TOP)
         .select(*SKILLS, F.col(ID).alias("other_index"), F.col("next_skill").alias("skill")))
-    groups = nonzero.select(*SKILLS).distinct()
-    unit = [(F.col(s) / _norm()).alias(f"u_{s}") for s in SKILLS]
-    return groups.select(*SKILLS, *unit), members
+    return _with_units(nonzero.groupBy(*SKILLS).agg(F.min(ID).alias("_first"))), members
 
 
 def _zero_list(spark: SparkSession, kept: DataFrame) -> list[tuple[int, str]]:
@@ -87,22 +90,20 @@ def _zero_list(spark: SparkSession, kept: DataFrame) -> list[tuple[int, str]]:
     return [(int(r[0]), r[1]) for r in zero.collect()]
 
 
-def _cells(h: float, prefix: str) -> list[F.Column]:
-    return [F.floor(F.col(f"u_{s}") / F.lit(h)).cast("int").alias(f"{prefix}{i}")
-            for i, s in enumerate(SKILLS)]
+def _neighbour_pairs(queries: DataFrame, points: DataFrame, h: float) -> DataFrame:
+    """(query vector, point vector, cosine) for points in the 2^5 cells nearest to each query."""
+    at = [F.col(f"u_{s}") / F.lit(h) for s in SKILLS]
+    cells = [f"_c{i}" for i in range(len(SKILLS))]
+    side = [F.when(x - F.floor(x) < 0.5, -1).otherwise(1) for x in at]
+    q = queries.select(*[F.col(s).alias(f"q_{s}") for s in SKILLS], *[F.floor(x).cast("int").alias(c) for x, c in zip(at, cells)],
+                       *[x.alias(f"_s{i}") for i, x in enumerate(side)], F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SKILLS) - 1))).alias("_k"))
+    q = q.select(*[f"q_{s}" for s in SKILLS], *[F.expr(f"_c{i} + _s{i} * (shiftright(_k, {i}) & 1)").alias(c) for i, c in enumerate(cells)])
+    p = points.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS], "_first", *[F.floor(x).cast("int").alias(c) for x, c in zip(at, cells)])
+    return _scored(q.join(p.hint("shuffle_hash"), cells))
 
 
-def _neighbour_pairs(queries: DataFrame, points: DataFrame, h: float) -> DataFrame:
-    """(query vector, point vector, cosine) for points in the 3^5 cells around each query."""
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in _OFFSETS])
-    q = queries.select(*[F.col(s).alias(f"q_{s}") for s in SKILLS], *_cells(h, "_qc"))
-    q = q.select("*", F.explode(offsets).alias("_off")).select(
-        *[f"q_{s}" for s in SKILLS],
-        *[(F.col(f"_qc{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(len(SKILLS))])
-    p = points.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS], *_cells(h, "_c"))
-    pairs = q.join(p, [f"_c{i}" for i in range(len(SKILLS))])
-    return pairs.select(*[f"q_{s}" for s in SKILLS], *[f"p_{s}" for s in SKILLS],
-                        _cosine("q_", "p_").alias("_cos"))
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*[f"q_{s}" for s in SKILLS], *[f"p_{s}" for s in SKILLS], "_first", _cosine("q_", "p_").alias("_cos"))
 
 
 def _residue_pairs(queries: DataFrame, points: DataFrame) -> DataFrame:
@@ -117,22 +118,21 @@ def _residue_pairs(queries: DataFrame, points: DataFrame) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     q = queries.select(*[F.col(s).alias(f"q_{s}") for s in SKILLS],
                        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
-    p = points.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS],
+    p = points.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS], "_first",
                       F.pmod(F.xxhash64(*SKILLS), F.lit(buckets)).cast("int").alias("_b"))
-    pairs = q.join(p, "_b")
-    return pairs.select(*[f"q_{s}" for s in SKILLS], *[f"p_{s}" for s in SKILLS],
-                        _cosine("q_", "p_").alias("_cos"))
+    return _scored(q.join(p.hint("shuffle_hash"), "_b"))
 
 
 def _ranked_candidates(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Members of each candidate vector, with the query's rounded cosine and rank."""
+    """The best four members of the candidate vectors, with the query's cosine and rank."""
+    query = Window.partitionBy(*[f"q_{s}" for s in SKILLS])
+    cosine = F.round("_cos", ROUND_DIGITS).desc()
+    # Four vectors whose smallest indices come first keep all members of any other vector out.
+    best = pairs.withColumn("_rank", F.row_number().over(query.orderBy(cosine, "_first"))).where(F.col("_rank") <= TOP)
     m = members.select(*[F.col(s).alias(f"p_{s}") for s in SKILLS], "other_index", "skill")
-    cands = pairs.join(m, [f"p_{s}" for s in SKILLS]).select(
-        *[f"q_{s}" for s in SKILLS], "other_index", "skill", "_cos",
-        F.round("_cos", ROUND_DIGITS).alias("_cos_r"))
-    rank = F.row_number().over(Window.partitionBy(*[f"q_{s}" for s in SKILLS]).orderBy(
-        F.col("_cos_r").desc(), F.col("other_index")))
-    return cands.withColumn("_rank", rank).where(F.col("_rank") <= TOP)
+    cands = best.join(m.hint("merge"), [f"p_{s}" for s in SKILLS]).select(
+        *[f"q_{s}" for s in SKILLS], "other_index", "skill", "_cos")
+    return cands.withColumn("_rank", F.row_number().over(query.orderBy(cosine, "other_index"))).where(F.col("_rank") <= TOP)
 
 
 def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
@@ -140,40 +140,34 @@ def vector_top4(kept: DataFrame, zeros: list[tuple[int, str]], exact: bool,
     """Top four (other_index, skill, cosine) per distinct non-zero vector.
 
     ``exact`` resolves a vector only when no vector outside its neighbourhood
-    can reach its top four; otherwise a vector is resolved as soon as it has
-    four candidates.
+    can reach its top four; otherwise a vector is resolved when its four
+    candidates are about as near as its cells reach.
     """
     groups, members = _groups(kept)
     if not cell_sizes:
         cell_sizes = default_cell_sizes(groups.count())
     qcols = [f"q_{s}" for s in SKILLS]
+    query = Window.partitionBy(*qcols)
     pending = groups
     parts = []
-    for level, h in enumerate(cell_sizes):
-        last = level == len(cell_sizes) - 1
+    for h in cell_sizes:
         # Each level is materialised in the checkpoint folder, so later levels
         # read it instead of recomputing the earlier grids.
+        last = h >= GLOBAL_CELL or h == cell_sizes[-1]
         pairs = (_residue_pairs(pending, groups) if h >= GLOBAL_CELL
                  else _neighbour_pairs(pending, groups, h))
-        top = cut_lineage(_ranked_candidates(pairs, members))
-        stats = top.groupBy(*qcols).agg(F.count(F.lit(1)).alias("_n"),
-                                        F.min("_cos").alias("_fourth"))
-        if last:
-            done = F.lit(True)
-        elif exact:
-            done = (F.col("_n") >= TOP) & (F.col("_fourth") > F.lit(1.0 - h * h / 2.0 + MARGIN))
-        else:
-            done = F.col("_n") >= TOP
-        finished = stats.where(done).select(*qcols)
-        parts.append(top.join(finished, qcols, "left_semi"))
-        if last:
-            break
-        pending = (pending.select(*SKILLS, *[F.col(s).alias(f"q_{s}") for s in SKILLS],
-                                  *[f"u_{s}" for s in SKILLS])
-                   .join(finished, qcols, "left_anti").drop(*qcols))
-        pending = cut_lineage(pending)
-        if pending.isEmpty():
+        if not last:
+            # Only four vectors within reach settle a query, so no others need ranking here.
+            reach = h / 2.0 * (1.0 if exact else APPROX_REACH)
+            pairs = pairs.where(F.col("_cos") > F.lit(1.0 - reach * reach / 2.0 + MARGIN))
+        done = F.lit(last) | (F.count("*").over(query) >= TOP)
+        top = cut_lineage(_ranked_candidates(pairs, members).withColumn("_done", done))
+        parts.append(top.where("_done"))
+        # A vector always finds itself, so those that go on are among the rows found.
+        left = top.where("NOT _done AND _rank = 1").select(*[F.col(f"q_{s}").alias(s) for s in SKILLS])
+        if last or left.isEmpty():
             break
+        pending = _with_units(left)
     top = parts[0]
     for part in parts[1:]:
         top = top.unionByName(part)
@@ -220,7 +214,7 @@ def recommend_skills(profiles: DataFrame, cell_sizes: list[float] | None = None)
     zeros = _zero_list(spark, kept)
     top = vector_top4(kept, zeros, exact=True, cell_sizes=cell_sizes)
     learners = kept.where(_norm() > 0).select(ID, *[F.col(s).alias(f"q_{s}") for s in SKILLS])
-    nonzero = (learners.join(top, [f"q_{s}" for s in SKILLS])
+    nonzero = (learners.join(top.hint("merge"), [f"q_{s}" for s in SKILLS])
                .where(F.col("_rank") >= 2).withColumn("rank", F.col("_rank") - 1))
     # A zero vector ranks everyone at cosine 0, so by index: ranks 2-4 are the
     # 2nd to 4th smallest indices of all kept learners.
@@ -242,7 +236,7 @@ def approx_recommend_skills(profiles: DataFrame,
                             cell_sizes: list[float] | None = None) -> DataFrame:
     """Three most similar other learners per kept learner, from nearby grid cells only.
 
-    A vector stops at the first grid where it has four candidates, so the
+    A vector stops at the first grid where it has four near candidates, so the
     neighbour set may miss a true neighbour just outside its cells; every
     returned confidence is the exact cosine of its pair.
     """
@@ -251,7 +245,7 @@ def approx_recommend_skills(profiles: DataFrame,
     zeros = _zero_list(spark, kept)
     top = vector_top4(kept, zeros, exact=False, cell_sizes=cell_sizes)
     learners = kept.where(_norm() > 0).select(ID, *[F.col(s).alias(f"q_{s}") for s in SKILLS])
-    joined = (learners.join(top, [f"q_{s}" for s in SKILLS])
+    joined = (learners.join(top.hint("merge"), [f"q_{s}" for s in SKILLS])
               .where(F.col("other_index") != F.col(ID)))
     rank = F.row_number().over(Window.partitionBy(ID).orderBy(F.col("_rank")))
     nonzero = joined.withColumn("rank", rank).where(F.col("rank") <= 3)

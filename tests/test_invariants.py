@@ -135,6 +135,14 @@ def test_recommendations_equal_brute_force_with_ties_and_zero_vectors(spark, cel
     assert got == _brute_force(rows)
 
 
+def test_vectors_sent_to_several_cells_are_never_broadcast(spark):
+    rows = [(i, 1.0 + i % 7, 2.0, 3.0, 50.0 + i % 11, 90.0 + i % 13, "Text Mining") for i in range(50)]
+    groups, members = rc._groups(_profiles(spark, rows))
+    for pairs in (rc._neighbour_pairs(groups, groups, 0.1), rc._residue_pairs(groups, groups)):
+        plan = rc._ranked_candidates(pairs, members)._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan
+
+
 def test_approx_recommendations_recall(spark, small_dir):
     profiles = read_table(spark, small_dir, "skill_profiles")
     approx = rc.approx_recommend_skills(profiles).collect()
