@@ -20,7 +20,9 @@ COUNTING_COLUMNS = ["answer_id", "student_id", "assessment_id", "item_id", "resp
 # Answer ids per block for item-keyed running counts (splits hot items).
 ANSWER_BLOCK = 1 << 16
 # Answers that one task holds at most (some hundred MB of sorted or hashed rows).
-ANSWERS_PER_TASK = 500_000
+ANSWERS_PER_TASK = 250_000
+# Largest item bank that is sent to every task (some tens of MB).
+BROADCAST_ITEMS = 500_000
 
 STATUS_OK = "ok"
 STATUS_UNKNOWN_SESSION = "unknown_session"
@@ -38,14 +40,25 @@ def session_keys(test_sessions: DataFrame) -> DataFrame:
 
 
 def dealt_answers(answers: DataFrame, n_answers: int, *keys: str) -> DataFrame:
-    """Partition rows by ``keys``, into more partitions the more answers the log has.
+    """Partition rows by ``keys``, so that a task holds about ANSWERS_PER_TASK of the log's answers at most.
 
-    Small logs keep the session's number of partitions, which adaptive execution may merge.
+    The number is fixed for all but small logs, as adaptive execution would else merge
+    partitions until there are no more than cores, however long the log is.
     """
     parts = -(-n_answers // ANSWERS_PER_TASK)
-    if parts <= int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if parts <= 1:
         return answers.repartition(*keys)
-    return answers.repartition(parts, *keys)
+    return answers.repartition(max(parts, answers.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def of_sessions(answers: DataFrame, test_sessions: DataFrame) -> DataFrame:
+    """Answers of known sessions. A task holds its sessions' keys only, and answers pass by them unsorted."""
+    return answers.join(session_keys(test_sessions).hint("shuffle_hash"), SESSION_KEYS, "left_semi")
+
+
+def with_items(answers: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the fields of each answer's item. A task holds items only, so that a very common one needs no more memory."""
+    return answers.join(F.broadcast(items) if items.count() <= BROADCAST_ITEMS else items.hint("shuffle_hash"), "item_id", how)
 
 
 def distinct_answers(answer_log: DataFrame, by_session: bool = True,
@@ -57,8 +70,7 @@ def distinct_answers(answer_log: DataFrame, by_session: bool = True,
     answer_id), which is the same thing and keeps the session partitioning for
     the session-keyed windows that follow. Without it the dedup is keyed by
     answer_id alone, which spreads even a very busy session evenly; later
-    session joins then rely on adaptive skew-join splitting and session
-    aggregates on partial aggregation.
+    session joins and aggregates let its answers pass without holding them.
     """
     # Copies are whole-row identical, so a distinct over the row is the dedup by
     # answer_id; it plans as a hash aggregate keyed by the row. It comes after the shuffle
@@ -82,10 +94,10 @@ def counted_answers(item_bank: DataFrame, test_sessions: DataFrame,
     bank id (exact text). Carries the item's parameters and metadata, renamed
     ``item_competency_id`` to keep it apart from the answer's own competency.
     """
-    answers = distinct_answers(answer_log, by_session).join(session_keys(test_sessions),
-                                                            SESSION_KEYS, "left_semi")
     items = item_params(item_bank).withColumnRenamed("competency_id", "item_competency_id")
-    return answers.join(items, "item_id", "inner")
+    answers = with_items(distinct_answers(answer_log, by_session), items)
+    # Sessions come last, so that aggregates by session need no further shuffle and hold their task's sessions only.
+    return of_sessions(dealt_answers(answers, answer_log.count(), *SESSION_KEYS), test_sessions)
 
 
 def resolve_answers(item_bank: DataFrame, test_sessions: DataFrame,
@@ -138,14 +150,15 @@ def exposure_counts(item_bank: DataFrame, test_sessions: DataFrame,
 
 
 def running_count_by_block(events: DataFrame, key: str, order: str = "answer_id",
-                           block: int = ANSWER_BLOCK, name: str = "running") -> DataFrame:
+                           block: int = ANSWER_BLOCK, name: str = "running", n_events: int = 0) -> DataFrame:
     """Running count of rows per ``key`` in ``order``, counting the current row.
 
     Computed as (rows of the key in earlier blocks) + (rank inside the block),
-    so no single task has to hold all rows of a hot key.
+    so no single task has to hold all rows of a hot key. ``n_events``, about the
+    number of rows, sets the number of tasks.
     """
     blk = F.floor(F.col(order) / F.lit(block)).alias("_blk")
-    keyed = events.withColumn("_blk", blk)
+    keyed = dealt_answers(events.withColumn("_blk", blk), n_events, key, "_blk")
     carry = (keyed.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_carry", F.coalesce(F.sum("_n").over(
                  Window.partitionBy(key).orderBy("_blk")
@@ -163,7 +176,7 @@ def exposure_asof(item_bank: DataFrame, test_sessions: DataFrame,
     """For each counted answer: answers to its item with answer_id <= this one."""
     counted = counted_answers(item_bank, test_sessions, answer_log, by_session=False).select(
         "answer_id", "item_id", "exposure_cap")
-    out = running_count_by_block(counted, "item_id", block=block, name="exposure_after")
+    out = running_count_by_block(counted, "item_id", block=block, name="exposure_after", n_events=answer_log.count())
     return out.select("answer_id", "item_id", "exposure_after",
                       (F.col("exposure_after") >= F.col("exposure_cap")).alias("reached_cap"))
 
@@ -181,9 +194,7 @@ def session_answer_summary(item_bank: DataFrame, test_sessions: DataFrame,
                            answer_log: DataFrame, max_items: int = 30) -> DataFrame:
     """Per roster session: received, counted, unknown-item, repeated-item and past-stop answers."""
     known_items = item_bank.select("item_id").distinct().withColumn("_known", F.lit(True))
-    answers = (distinct_answers(answer_log)
-               .join(session_keys(test_sessions), SESSION_KEYS, "left_semi")
-               .join(known_items, "item_id", "left"))
+    answers = with_items(of_sessions(distinct_answers(answer_log), test_sessions), known_items, "left")
     counted_item = F.when(F.col("_known"), F.col("item_id"))
     per = answers.groupBy(*SESSION_KEYS).agg(
         F.count(F.lit(1)).alias("n_received"),

@@ -139,3 +139,16 @@ def test_larger_logs_are_deduplicated_by_more_tasks(spark, small_dir, monkeypatc
         found = an.distinct_answers(log, by_session)
         assert found.rdd.getNumPartitions() == -(-log.count() // 100)
         assert found.count() == log.select("answer_id").distinct().count()
+
+
+@pytest.mark.parametrize("largest_broadcast", [0, an.BROADCAST_ITEMS])
+def test_tasks_over_counted_answers_do_not_grow_with_the_log(tables, monkeypatch, largest_broadcast):
+    expected = [rows(f(*tables)) for f in (an.exposure_asof, an.session_answer_summary, ad.bloom_counts)]
+    monkeypatch.setattr(an, "ANSWERS_PER_TASK", 100)
+    monkeypatch.setattr(an, "BROADCAST_ITEMS", largest_broadcast)
+    tasks = -(-tables[2].count() // 100)
+    counted = an.counted_answers(*tables, by_session=False)
+    assert counted.rdd.getNumPartitions() == tasks
+    assert ad.bloom_counts(*tables).rdd.getNumPartitions() == tasks  # counted where the sessions lie
+    assert "SortMergeJoin" not in counted._jdf.queryExecution().executedPlan().toString()  # no task sorts a very common item's answers
+    assert [rows(f(*tables)) for f in (an.exposure_asof, an.session_answer_summary, ad.bloom_counts)] == expected
