@@ -152,3 +152,19 @@ def test_tasks_over_counted_answers_do_not_grow_with_the_log(tables, monkeypatch
     assert ad.bloom_counts(*tables).rdd.getNumPartitions() == tasks  # counted where the sessions lie
     assert "SortMergeJoin" not in counted._jdf.queryExecution().executedPlan().toString()  # no task sorts a very common item's answers
     assert [rows(f(*tables)) for f in (an.exposure_asof, an.session_answer_summary, ad.bloom_counts)] == expected
+
+
+def test_answers_of_equal_ability_meet_in_one_task(spark, tables):
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        counted = ad.counted_rows(*tables)
+        chosen = rp.choose_items(rp.answer_steps(counted, listed=True), rp.items_with_uses(tables[0], counted), "session_competency_id")
+        places = chosen.select("session_competency_id", "theta", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({r["task"] for r in places}) > 1
+    assert len(places) == len({(r["session_competency_id"], r["theta"]) for r in places})
