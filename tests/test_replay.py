@@ -168,3 +168,13 @@ def test_answers_of_equal_ability_meet_in_one_task(spark, tables):
             spark.conf.set(name, value)
     assert len({r["task"] for r in places}) > 1
     assert len(places) == len({(r["session_competency_id"], r["theta"]) for r in places})
+
+
+def test_no_null_structs_are_sent_to_python(tables, monkeypatch):
+    """Their transfer takes time quadratic in the rows of a batch if they hold lists."""
+    sent, frame = [], type(tables[0])
+    send = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *args: sent.append(df) or send(df, *args))
+    counted = ad.counted_rows(*tables)
+    rp.choose_items(rp.answer_steps(counted, listed=True), rp.items_with_uses(tables[0], counted), "session_competency_id")
+    assert [df.where(F.col(column).isNull()).count() for df, column in zip(sent, ("state", "_item"), strict=True)] == [0, 0]
