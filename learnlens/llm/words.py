@@ -62,8 +62,8 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def slices(texts: pa.Array) -> Iterator[Slice]:
-    """Split a text column into runs of rows of about SLICE_BYTES; null texts are empty."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
+    """Split a text column into runs of rows of about ``size`` bytes; null texts are empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return
@@ -72,7 +72,7 @@ def slices(texts: pa.Array) -> Iterator[Slice]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield Slice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last

@@ -14,7 +14,7 @@ from learnlens.llm.arrow_sequences import read_documents, write_sequences
 from learnlens.llm.decontamination import find_contamination
 from learnlens.llm.language_id import fit_language_model, identify_language
 from learnlens.llm.line_dedup import remove_repeated_lines
-from learnlens.llm.repeated_passages import WIDTH, find_repeated_passages, remove_repeated_passages
+from learnlens.llm.repeated_passages import WIDTH, Pack, find_repeated_passages, pack_up, remove_repeated_passages
 from learnlens.llm.repetition import judge_repetition
 from learnlens.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from learnlens.llm.shingle_join import group_near_duplicates
@@ -110,6 +110,14 @@ def test_runs_of_whole_documents_are_not_broadcast(docs):
     assert "Broadcast" not in find_repeated_passages(keyed)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_packs_ask_about_anchors_evenly_and_in_few_bytes(docs):
+    keyed = docs.selectExpr("coalesce(doc_id, -1) AS doc", "text").coalesce(1)
+    stored = keyed.mapInArrow(pack_up, "pack long, size long, docs binary").first()["docs"]
+    _, counts, asked = zip(*Pack(bytes(stored), 4).ask_runs())
+    assert len(counts) == 4 and max(counts) < 1.3 * min(counts)
+    assert sum(map(len, asked)) < 16 * sum(counts)
+
+
 def test_repeated_and_nearly_repeated_lines_go(docs):
     found = {r["doc_id"]: r for r in remove_repeated_lines(docs).collect()}
     assert found[15]["text"] == "Other words." and found[15]["n_removed"] == 2
