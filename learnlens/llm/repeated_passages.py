@@ -102,7 +102,7 @@ class Pack:
 
     def __init__(self, stored: bytes, ranges: int):
         self.docs = pa.ipc.open_stream(stored).read_next_batch()
-        texts, doc = self.docs["text"], self.docs["doc"].to_numpy()
+        texts, doc = self.docs["text"], pc.fill_null(self.docs["doc"], (1 << 63) - 1).to_numpy()
         self.text = next(slices(texts, size=1 << 62))
         # Anchors have the least hashes of their windows, so these are mixed again to fill all ranges evenly.
         found = [(row.astype(np.uint64) + np.uint64(part.first), mix(anchor) >> np.uint64(64 - ANCHOR_BITS), *rest)
