@@ -20,6 +20,7 @@ from learnlens.operators import recommend as rc
 from learnlens.plans import learners, proctoring, sessions
 from learnlens.sources.tables import SCHEMAS, read_table
 from learnlens.streaming import jobs
+from learnlens.streaming.incremental import new_rows
 
 
 def test_stratified_split_is_exact_and_stable(spark, odd_dir):
@@ -253,6 +254,19 @@ def test_answer_stream_equals_batch_over_batches(spark, odd_dir):
         assert got[0] == n and abs(got[1] - theta) <= 1e-4 and abs(got[2] - sem) <= 1e-4
 
 
+def test_new_rows_stay_at_hand_in_every_batch(spark):
+    """Also in the first one, or each table of a job would read and deduplicate the batch again."""
+    seen, day = tempfile.mkdtemp(prefix="seen-") + "/t", dt.datetime(2026, 9, 1)
+    batches = [([(1, day), (1, day), (2, None), (None, day)], [(1, day), (2, None), (None, day)]),
+               ([(1, day), (3, day), (3, day), (None, day)], [(3, day), (None, day)]),  # rows without a key are never taken for repeats
+               ([(4, None), (4, None)], [(4, None)])]
+    for i, (rows, expected) in enumerate(batches):
+        fresh = new_rows(spark.createDataFrame(rows, "k long, at timestamp"), seen, ["k"], "at", i)
+        assert fresh.storageLevel.useMemory
+        assert sorted(map(tuple, fresh.collect()), key=str) == sorted(expected, key=str)
+        fresh.unpersist()
+
+
 def test_global_ranks_are_positions_over_many_partitions(spark):
     from learnlens.functions.ranking import with_global_rank
 
