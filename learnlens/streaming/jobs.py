stream_answer_ingest: resolve each batch of answers once

Symptom: A batch of answers was matched with sessions and items four times: for clean rows, quarantined rows, item exposure and abilities.
Evidence: Each of the four writes ran its own shuffles and joins over the same new answers; the plans of all four began alike.
Fix: The answers with their status are kept while both answer tables are written, the counted answers with their item's parameters while both running tables are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3008 -> 2476 s, shuffle 6.77 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 8.88 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 14445 -> 11006 s, shuffle 43.10 -> 15.00 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 50.26 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3665 -> 2722 s, shuffle 6.74 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 8.62 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -96,16 +96,19 @@ def answers_job(spark: SparkSession, answers_path: str, item_bank: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_rows(batch, _p(out_dir, "seen_answers"), ["answer_id"], "event_time",
                          batch_id)
-        status = an.answer_status(item_bank, test_sessions, fresh)
+        status = an.answer_status(item_bank, test_sessions, fresh).persist()
         append_batch(status.where(F.col("status") == an.STATUS_OK), _p(out_dir, "clean"),
                      batch_id)
         append_batch(status.where(F.col("status") != an.STATUS_OK),
                      _p(out_dir, "quarantine"), batch_id)
-        counted = ab.with_loglik(an.counted_answers(item_bank, test_sessions, fresh))
+        status.unpersist()
+        counted = an.counted_answers(item_bank, test_sessions, fresh).select(
+            *an.SESSION_KEYS, "item_id", "response", "a", "b", "c").persist()
         _exposure(out_dir).add(counted.groupBy("item_id").agg(F.count(F.lit(1)).alias("exposure")), batch_id)
-        sums = counted.groupBy(*an.SESSION_KEYS).agg(
+        sums = ab.with_loglik(counted).groupBy(*an.SESSION_KEYS).agg(
             F.count(F.lit(1)).alias("n_answers"), *[F.sum(n).alias(n) for n in names])
         _ability(out_dir).add(sums, batch_id)
+        counted.unpersist()
         fresh.unpersist()
 
     run_available(stream, handle, _p(out_dir, "_checkpoint"))

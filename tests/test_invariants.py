@@ -267,6 +267,37 @@ def test_new_rows_stay_at_hand_in_every_batch(spark):
         fresh.unpersist()
 
 
+def test_answer_stream_resolves_each_answer_once(spark, monkeypatch):
+    """Not once for each table that it writes. The answers are made up for the test."""
+    day = dt.datetime(2026, 9, 1)
+    bank = spark.createDataFrame([{"item_id": "i", "a": 1.0, "b": 0.0, "c": 0.0}], SCHEMAS["item_bank"])
+    roster = spark.createDataFrame([{"student_id": "s", "assessment_id": "t"}] * 2, SCHEMAS["test_sessions"])
+    keys = [(1, "s", "i", 1), (1, "s", "i", 1), (2, "s", "i", None), (3, "s", "x", 1), (4, None, "i", 0), (5, "s", None, 0)]
+    source, out = tempfile.mkdtemp(prefix="answers-") + "/t", tempfile.mkdtemp(prefix="answers-out-")
+    spark.createDataFrame([(i, s, "t", item, r, 1, None, day) for i, s, item, r in keys], SCHEMAS["answer_log"]).coalesce(1).write.parquet(source)
+    passed = {}
+
+    def watch(name):
+        find, rows = getattr(jobs.an, name), spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        passed[name] = rows
+        monkeypatch.setattr(jobs.an, name, lambda *args: (found := find(*args)).mapInArrow(count, found.schema))
+
+    watch("answer_status")
+    watch("counted_answers")
+    jobs.answers_job(spark, source, bank, roster, out)
+    assert {name: rows.value for name, rows in passed.items()} == {"answer_status": 5, "counted_answers": 2}
+    assert {r["answer_id"]: r["status"] for r in jobs.read_ingested(spark, out).collect()} == {
+        1: "ok", 2: "bad_response", 3: "unknown_item", 4: "unknown_session", 5: "unknown_item"}
+    assert [tuple(r)[:3] for r in jobs.read_ability(spark, out).collect()] == [("s", "t", 2)]
+    assert [tuple(r) for r in jobs.read_exposure(spark, out).collect()] == [("i", 2)]
+
+
 def test_global_ranks_are_positions_over_many_partitions(spark):
     from learnlens.functions.ranking import with_global_rank
 
