@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from learnlens.operators import adaptive as ad
 from learnlens.operators import answers as an
 from learnlens.operators import replay as rp
-from learnlens.sources.tables import read_table
+from learnlens.sources.tables import SCHEMAS, read_table
 from learnlens.streaming.incremental import RunningTable
 from learnlens.streaming.sessions import read_replies, sessions_job
 
@@ -79,6 +79,26 @@ def test_truncated_sessions_end_at_their_stop(tables):
     assert all((r["ability_estimate"], r["sem"]) == (whole[i]["ability_estimate"], whole[i]["sem"]) for i, r in got.items())
 
 
+def test_answers_are_shuffled_with_what_is_read_next(spark, monkeypatch):
+    """The answers are made up for the test: copies, unknown and missing keys, and more answers than a test has."""
+    bank = spark.createDataFrame([{"item_id": i, "competency_id": "c", "difficulty_band": "Easy", "bloom_level": "Apply", "exposure_cap": 99, "a": 1.0,
+                                   "b": 0.0, "c": 0.0, "pool_pos": k} for k, i in enumerate("ij")], SCHEMAS["item_bank"])
+    roster = spark.createDataFrame([{"student_id": "s", "assessment_id": "t", "competency_id": "c"}] * 2, SCHEMAS["test_sessions"])
+    keys = [(1, "s", "i"), (1, "s", "i"), (2, "s", "x"), (3, "s", None), (4, None, "i"), *((k, "s", "i") for k in range(10, 50))]
+    log = spark.createDataFrame([{"answer_id": k, "student_id": s, "assessment_id": "t", "item_id": i, "response": 1} for k, s, i in keys], SCHEMAS["answer_log"])
+    sent, frame = [], type(log)
+    send = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *args: sent.append(df) or send(df, *args))
+    got = {r["answer_id"]: r for r in ad.replay_sessions(bank, roster, ad.until_stop(bank, roster, log)).collect()}
+    stops, _, choice = (set(df.columns) for df in sent)
+    assert not stops & {"item_id", "session_competency_id", "difficulty_band", "bloom_level"}
+    assert not choice & {"item_id", "bloom_level", "a", "b", "c"}
+    assert "Apply" not in str(sent[2].select("answered").distinct().collect())
+    assert [*sorted(got)] == [1, 2, 3, 4, *range(10, 39)]
+    assert [got[k]["error"] for k in (1, 2, 3, 4)] == [None, "Item x not found", "Item None not found", "Session not found"]
+    assert {r["next_item_id"] for k, r in got.items() if k in (1, 10, 37)} == {"j"} and got[38]["stop_reason"] == "max_items_reached"
+
+
 def test_running_tables_stay_bounded(spark):
     """Over many batches, of which some are empty and some are repeated after a restart."""
     path = tempfile.mkdtemp(prefix="running-") + "/t"
